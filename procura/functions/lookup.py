@@ -1,0 +1,19 @@
+"""Joins against small reference tables."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest reference table that is shipped to every task as a broadcast
+# hash table; larger ones are joined with a regular shuffle join, which
+# adaptive execution may still turn into a broadcast at run time.
+DEFAULT_BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast only after counting it: the size bound is
+    checked on the actual data, never assumed."""
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
