@@ -19,7 +19,7 @@ from procura.operators.quality import add_quality_flags
 from procura.plans.silver import build_silver, write_silver
 from procura.schemas import ALIAS_KINDS, DATE_COLUMNS, DEFAULTS, FLAG_COLUMNS, MEASURE_COLUMNS, TEXT_COLUMNS
 from procura.session import run_folder
-from procura.sources.layers import read_layer
+from procura.sources.layers import read_layer, write_layer
 from procura.sources.tables import read_inputs, read_upload_files, table_path
 
 _KEY = ["file_id", "row_no"]
@@ -307,11 +307,13 @@ def gold_fact_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def gold_aggregations_job(spark: SparkSession, root: str) -> DataFrame:
+    """Row counts of the four aggregates, built by the aggregation job from
+    the fact as built from Silver."""
     out = _with_silver(spark, root, "gold-aggregations")
+    write_layer(model.fact_procurement(read_layer(spark, out, "silver")), out, "fact_procurement")
     try:
-        gold.gold_fact_job(spark, out)
         report = gold.gold_aggregations_job(spark, out)
-    except (GateError, MissingColumnsError):
+    except MissingColumnsError:
         return spark.createDataFrame([], _REPORT_SCHEMA)
     return _report(spark, report.row_counts, gold.AGGREGATE_BUILDERS)
 
