@@ -14,6 +14,10 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.ui.enabled": "false",
+    # Generated methods above 8000 bytes of bytecode are never JIT-compiled
+    # by the JVM; let such stages fall back to interpreted expressions,
+    # which is faster for the wide text-cleaning projection.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 

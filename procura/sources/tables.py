@@ -26,9 +26,26 @@ def _nan_to_null(df: DataFrame) -> DataFrame:
     return df.withColumns({c: null_if_nan(F.col(c)) for c in doubles}) if doubles else df
 
 
+def spread_input(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin ``df`` over the cluster when its scan yields fewer splits
+    than ``min_partitions`` (default: the session's default parallelism).
+
+    Parquet splits by row group, so one small file with one row group is a
+    single task, and every narrow step after it (text cleaning, date
+    parsing, alias joins, map-side deduplication) would run on one core.
+    Large inputs already have at least as many splits as cores and are
+    returned unchanged, so no extra shuffle is added at scale.
+    """
+    wanted = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= wanted:
+        return df
+    return df.repartition(wanted)
+
+
 def read_purchase_orders(spark: SparkSession, path: str) -> DataFrame:
-    """Raw purchase-order rows with the declared schema; NaN becomes null."""
-    return _nan_to_null(spark.read.schema(RAW_ORDER_SCHEMA).parquet(path))
+    """Raw purchase-order rows with the declared schema; NaN becomes null.
+    Under-split inputs are spread over the cluster (see :func:`spread_input`)."""
+    return spread_input(_nan_to_null(spark.read.schema(RAW_ORDER_SCHEMA).parquet(path)))
 
 
 def read_name_aliases(spark: SparkSession, path: str) -> DataFrame:
