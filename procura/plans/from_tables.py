@@ -17,10 +17,11 @@ from procura.plans.refresh import full_refresh as run_full_refresh
 from procura.operators.enrich import add_delivery_measures
 from procura.operators.quality import add_quality_flags
 from procura.plans.silver import build_silver, write_silver
-from procura.schemas import ALIAS_KINDS, DATE_COLUMNS, DEFAULTS, FLAG_COLUMNS, MEASURE_COLUMNS, TEXT_COLUMNS
+from procura.schemas import GOLD_TABLES, ALIAS_KINDS, DATE_COLUMNS, DEFAULTS, FLAG_COLUMNS, MEASURE_COLUMNS, TEXT_COLUMNS
 from procura.session import run_folder
 from procura.sources.layers import read_layer, write_layer
-from procura.sources.tables import read_inputs, read_upload_files, table_path
+from procura.sources.tables import read_inputs, read_upload_files, table_glob, table_path
+from procura.streaming import uploads as streaming
 
 _KEY = ["file_id", "row_no"]
 _REPORT_SCHEMA = "table_name string, row_count bigint"
@@ -327,3 +328,54 @@ def full_refresh(spark: SparkSession, root: str) -> DataFrame:
         return spark.createDataFrame([], _REPORT_SCHEMA)
     return _report(spark, report.row_counts, ["silver", *gold.DIMENSION_BUILDERS, "fact_procurement", *gold.AGGREGATE_BUILDERS])
 
+
+
+# Streaming ----------------------------------------------------------------
+
+
+def _snapshot_stream(spark: SparkSession, root: str, label: str, gold_refresh: bool):
+    raw, aliases = read_inputs(spark, root)
+    out = run_folder(spark, label)
+    outcomes: dict[int, str | None] = {}
+    query = streaming.start_silver_snapshots(
+        spark,
+        table_glob(root, "upload_files"),
+        raw,
+        aliases,
+        out,
+        f"{out}/_checkpoints/snapshots",
+        gold=gold_refresh,
+        on_batch=outcomes.__setitem__,
+    )
+    query.awaitTermination()
+    return out, outcomes
+
+
+def stream_silver_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Silver after streaming every upload, each replacing Silver with its
+    own rows: the Silver of the latest upload."""
+    out, _ = _snapshot_stream(spark, root, "silver-snapshots", gold_refresh=False)
+    return read_layer(spark, out, "silver")
+
+
+def stream_gold_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Row counts of the nine Gold tables after the upload stream, rebuilt
+    after every Silver snapshot; no rows when the last refresh was stopped
+    by a gate."""
+    out, outcomes = _snapshot_stream(spark, root, "gold-refresh", gold_refresh=True)
+    if not outcomes or outcomes[max(outcomes)] != "published":
+        return spark.createDataFrame([], _REPORT_SCHEMA)
+    counts = {name: read_layer(spark, out, name).count() for name in GOLD_TABLES}
+    return _report(spark, counts, GOLD_TABLES)
+
+
+def silver_incremental(spark: SparkSession, root: str) -> DataFrame:
+    """Silver maintained incrementally from the stream of purchase-order
+    rows, deduplicated against everything seen before."""
+    _, aliases = read_inputs(spark, root)
+    out = run_folder(spark, "silver-incremental")
+    query = streaming.start_silver_incremental(
+        spark, table_glob(root, "purchase_orders"), aliases, out, f"{out}/_checkpoints/incremental"
+    )
+    query.awaitTermination()
+    return streaming.read_incremental_silver(spark, out)

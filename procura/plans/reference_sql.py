@@ -44,7 +44,7 @@ def _floor_days(start: str, end: str) -> str:
     return f"CAST(floor(datediff('microsecond', {start}, {end}) / 86400000000.0) AS BIGINT)"
 
 
-def _cleaned_ctes(literal: bool) -> str:
+def _cleaned_ctes(literal: bool, source: str = "purchase_orders") -> str:
     def text(c: str) -> str:
         v = _std(c)
         return f"coalesce({v}, 'Nan')" if literal else v
@@ -67,7 +67,7 @@ def _cleaned_ctes(literal: bool) -> str:
             final_cols.append(c)
     return f"""
 std AS (
-  SELECT file_id, row_no, {std_cols} FROM purchase_orders
+  SELECT file_id, row_no, {std_cols} FROM {source}
 ),
 alias_keys AS (
   SELECT lower({_trim('kind')}) AS kind, {key} AS alias_key, canonical
@@ -122,9 +122,9 @@ _MEASURES = (
 _ORDER_LIST = ", ".join(ORDER_COLUMNS)
 
 
-def _silver_ctes(literal: bool) -> str:
+def _silver_ctes(literal: bool, source: str = "purchase_orders") -> str:
     return (
-        _cleaned_ctes(literal)
+        _cleaned_ctes(literal, source)
         + f""",
 records AS (SELECT DISTINCT {_ORDER_LIST} FROM cleaned),
 silver AS (
@@ -153,12 +153,12 @@ def with_cleaned(select: str, literal: bool = False) -> str:
     return "WITH " + _cleaned_ctes(literal).lstrip() + "\n" + select
 
 
-def with_silver(select: str, literal: bool = False) -> str:
-    return "WITH " + _silver_ctes(literal).lstrip() + "\n" + select
+def with_silver(select: str, literal: bool = False, source: str = "purchase_orders") -> str:
+    return "WITH " + _silver_ctes(literal, source).lstrip() + "\n" + select
 
 
-def with_fact(select: str) -> str:
-    return "WITH " + _silver_ctes(False).lstrip() + _FACT_CTE + "\n" + select
+def with_fact(select: str, source: str = "purchase_orders") -> str:
+    return "WITH " + _silver_ctes(False, source).lstrip() + _FACT_CTE + "\n" + select
 
 
 def _gated(select: str, *gates: str) -> str:
@@ -511,10 +511,10 @@ _COUNTS = {
 }
 
 
-def _row_counts(tables: list[str], *gates: str) -> str:
+def _row_counts(tables: list[str], *gates: str, source: str = "purchase_orders") -> str:
     parts = [f"SELECT '{t}' AS table_name, CAST(({_COUNTS[t]}) AS BIGINT) AS row_count" for t in tables]
     counts = " UNION ALL ".join(parts)
-    return with_fact(_gated(counts, *gates) if gates else counts)
+    return with_fact(_gated(counts, *gates) if gates else counts, source=source)
 
 
 # Gates: no id with two attribute tuples, and no null dimension key.
@@ -529,6 +529,16 @@ GOLD_AGGREGATIONS_JOB = _row_counts(
 )
 FULL_REFRESH = _row_counts(list(_COUNTS), _KEYS_UNIQUE, _NO_NULL_KEYS)
 
+# Rows of the latest upload (latest uploaded_at, then highest file_id).
+_LATEST_UPLOAD_ROWS = """(SELECT * FROM purchase_orders WHERE file_id = (
+  SELECT file_id FROM upload_files ORDER BY uploaded_at DESC, file_id DESC LIMIT 1))"""
+
+STREAM_SILVER_SNAPSHOT = with_silver("SELECT * FROM silver", source=_LATEST_UPLOAD_ROWS)
+STREAM_GOLD_REFRESH = _row_counts(
+    [t for t in _COUNTS if t != "silver"], _KEYS_UNIQUE, _NO_NULL_KEYS, source=_LATEST_UPLOAD_ROWS
+)
+SILVER_INCREMENTAL = SILVER_ETL
+
 # Query name -> reference statement.
 REFERENCE_SQL = {
     "normalize_headers": NORMALIZE_HEADERS,
@@ -580,4 +590,7 @@ REFERENCE_SQL = {
     "gold_fact_job": GOLD_FACT_JOB,
     "gold_aggregations_job": GOLD_AGGREGATIONS_JOB,
     "full_refresh": FULL_REFRESH,
+    "stream_silver_snapshot": STREAM_SILVER_SNAPSHOT,
+    "stream_gold_refresh": STREAM_GOLD_REFRESH,
+    "silver_incremental": SILVER_INCREMENTAL,
 }

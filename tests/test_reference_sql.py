@@ -10,8 +10,10 @@ from procura.plans.reference_sql import REFERENCE_SQL
 from tests.compare import diff, duckdb_rows, same_rows, spark_rows
 
 # Silver's run columns are free values (one batch id and run time per run).
-RUN_COLUMNS = {"silver_etl": ["etl_batch_id", "etl_processed_timestamp"],
-               "silver_etl_literal": ["etl_batch_id", "etl_processed_timestamp"]}
+RUN_COLUMNS = {
+    name: ["etl_batch_id", "etl_processed_timestamp"]
+    for name in ("silver_etl", "silver_etl_literal", "stream_silver_snapshot", "silver_incremental")
+}
 
 # The small copy with nulls, repeated rows and repeated keys exercises the
 # gates, null groups and alias conflicts; these queries run on it too.
@@ -39,6 +41,9 @@ ODD_QUERIES = [
     "gold_fact_job",
     "gold_aggregations_job",
     "full_refresh",
+    "stream_silver_snapshot",
+    "stream_gold_refresh",
+    "silver_incremental",
 ]
 
 
