@@ -14,7 +14,7 @@ from procura.operators import aggregates as agg
 from procura.operators import checks, model
 from procura.operators.headers import assert_columns
 from procura.schemas import FACT_COLUMNS, SILVER_REQUIRED_FOR_FACT
-from procura.sources.layers import read_layer, write_layer
+from procura.sources.layers import read_layer, write_layer, write_layers
 
 
 @dataclass
@@ -56,7 +56,7 @@ def check_fact_inputs(silver: DataFrame) -> None:
 
 
 def publish_dimensions(silver: DataFrame, root: str) -> dict[str, int]:
-    return {name: write_layer(build(silver), root, name) for name, build in DIMENSION_BUILDERS.items()}
+    return write_layers({name: build(silver) for name, build in DIMENSION_BUILDERS.items()}, root)
 
 
 def profile_fact(fact: DataFrame) -> dict[str, dict]:
@@ -71,7 +71,7 @@ def profile_fact(fact: DataFrame) -> dict[str, dict]:
 
 def publish_aggregates(fact: DataFrame, root: str) -> dict[str, int]:
     assert_columns(fact, FACT_COLUMNS, "the fact")
-    return {name: write_layer(build(fact), root, name) for name, build in AGGREGATE_BUILDERS.items()}
+    return write_layers({name: build(fact) for name, build in AGGREGATE_BUILDERS.items()}, root)
 
 
 def gold_dimensions_job(spark: SparkSession, root: str) -> GoldReport:

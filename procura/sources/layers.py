@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,3 +40,14 @@ def write_layer(df: DataFrame, root: str, table: str) -> int:
     counted = df.observe(observed, F.count(F.lit(1)).alias("rows"))
     counted.write.mode("overwrite").parquet(layer_path(root, table))
     return int(observed.get["rows"])
+
+
+def write_layers(tables: Mapping[str, DataFrame], root: str, concurrent: bool = True) -> dict[str, int]:
+    """Write independent tables, submitting their jobs together so small
+    tables share the cluster instead of waiting for each other. Returns the
+    row count of each table, in the order given."""
+    if not concurrent or len(tables) < 2:
+        return {name: write_layer(df, root, name) for name, df in tables.items()}
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        futures = {name: pool.submit(write_layer, df, root, name) for name, df in tables.items()}
+        return {name: future.result() for name, future in futures.items()}
