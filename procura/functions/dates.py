@@ -18,21 +18,16 @@ def parse_timestamp(col: Column) -> Column:
     """Parse free text into ``timestamp_ntz``; anything unusable is null.
 
     ``M/d/yyyy`` is first rewritten to ``yyyy-M-d``; the text must then match
-    the ISO layout exactly, so bare numbers, words and markers never parse.
-    The parts are assembled with ``try_make_timestamp_ntz``, which is null
-    for impossible dates (``2023-02-30``, month 13) and never consults the
-    session time zone. Seconds must be below 60.
+    the ISO layout exactly, so bare numbers, words, markers and other
+    layouts the cast would accept (a bare year, a ``T`` separator, zones,
+    fractions) never parse. The validated text is cast with ``try_cast``,
+    which is null for impossible values (``2023-02-30``, month 13, hour 24,
+    second 60) and, for ``timestamp_ntz``, never consults the session time
+    zone.
     """
-    text = F.regexp_replace(strip_whitespace(col), _US_DATE, "$3-$1-$2")
-    parts = F.split(text, "[-: ]")
-
-    def part(i: int, default: int | None = None) -> Column:
-        value = F.try_element_at(parts, F.lit(i)).cast("int")
-        return value if default is None else F.coalesce(value, F.lit(default))
-
-    seconds = part(6, 0)
-    stamp = F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4, 0), part(5, 0), seconds)
-    return F.when(text.rlike(_ISO_FORM) & (seconds < 60), stamp)
+    text = strip_whitespace(col)
+    iso = F.when(F.contains(text, F.lit("/")), F.regexp_replace(text, _US_DATE, "$3-$1-$2")).otherwise(text)
+    return F.when(iso.rlike(_ISO_FORM), iso.try_cast(T.TimestampNTZType()))
 
 
 def to_timestamp_ntz(col: Column, data_type: T.DataType) -> Column:

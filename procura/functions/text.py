@@ -21,6 +21,8 @@ WHITESPACE = (
 # Zero-width position where a letter follows a non-letter: every such
 # letter starts a new word for title casing.
 _WORD_START = r"(?<=\P{L})(?=\p{L})"
+# A letter right after a non-letter other than a space.
+_STARTS_AFTER_SYMBOL = r"[^\p{L} ]\p{L}"
 
 # Private-use marker spliced in front of word starts on the fast path.
 _MARK = "\ue000"
@@ -37,16 +39,21 @@ def title_case(col: Column) -> Column:
     and lower-case all other letters: ``o'neil`` -> ``O'Neil``,
     ``1-URGENT`` -> ``1-Urgent``, ``net30days`` -> ``Net30Days``.
 
-    Spark's ``initcap`` only starts words after a space, so the fast path
-    splices ``<mark><space>`` in front of each word start, lets ``initcap``
-    capitalise after the space, and removes the splice again. Values that
-    already contain the marker take the exact (slower) path: split at word
-    starts and ``initcap`` each piece.
+    Spark's ``initcap`` starts words only after a space, so it is exact by
+    itself when no letter follows any other non-letter, which is the common
+    case. Otherwise the value gets ``<mark><space>`` spliced in front of each
+    word start, ``initcap`` capitalises after the space, and the splice is
+    removed. Values that already contain the marker take the exact (slower)
+    path: split at word starts and ``initcap`` each piece.
     """
     spliced = F.regexp_replace(col, _WORD_START, _MARK + " ")
     fast = F.replace(F.initcap(spliced), F.lit(_MARK + " "), F.lit(""))
     exact = F.array_join(F.transform(F.split(col, _WORD_START), lambda p: F.initcap(p)), "")
-    return F.when(F.contains(col, F.lit(_MARK)), exact).otherwise(fast)
+    return (
+        F.when(~col.rlike(_STARTS_AFTER_SYMBOL), F.initcap(col))
+        .when(F.contains(col, F.lit(_MARK)), exact)
+        .otherwise(fast)
+    )
 
 
 def standardize(col: Column) -> Column:
