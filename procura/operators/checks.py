@@ -43,22 +43,13 @@ def assert_no_null_keys(silver: DataFrame, keys: Sequence[str] = KEY_COLUMNS) ->
         raise GateError(f"Silver has rows with null dimension keys ({found})")
 
 
-def dimension_key_conflicts(silver: DataFrame, dimensions: Mapping[str, Sequence[str]] = DIMENSIONS) -> DataFrame:
-    """Ids that carry more than one distinct attribute tuple after cleaning.
-
-    Each dimension is reduced to its distinct tuples first (copies collapse
-    map-side), then counted per id, so a hot id costs one row per task.
-    """
+def key_conflicts(dims: Mapping[str, DataFrame], dimensions: Mapping[str, Sequence[str]] = DIMENSIONS) -> DataFrame:
+    """Ids that appear in more than one row of their (already distinct)
+    dimension, with the number of versions."""
     parts = []
-    for name, columns in dimensions.items():
-        key = columns[0]
-        versions = (
-            silver.select(*columns)
-            .distinct()
-            .groupBy(key)
-            .agg(F.count(F.lit(1)).alias("versions"))
-            .where(F.col("versions") > 1)
-        )
+    for name, dim in dims.items():
+        key = dimensions[name][0]
+        versions = dim.groupBy(key).agg(F.count(F.lit(1)).alias("versions")).where(F.col("versions") > 1)
         parts.append(
             versions.select(
                 F.lit(name).alias("dimension"),
@@ -72,13 +63,27 @@ def dimension_key_conflicts(silver: DataFrame, dimensions: Mapping[str, Sequence
     return out
 
 
-def assert_unique_dimension_keys(silver: DataFrame, dimensions: Mapping[str, Sequence[str]] = DIMENSIONS) -> None:
-    found = dimension_key_conflicts(silver, dimensions).limit(20).collect()
+def dimension_key_conflicts(silver: DataFrame, dimensions: Mapping[str, Sequence[str]] = DIMENSIONS) -> DataFrame:
+    """Ids that carry more than one distinct attribute tuple after cleaning.
+
+    Each dimension is reduced to its distinct tuples first (copies collapse
+    map-side), then counted per id, so a hot id costs one row per task.
+    """
+    return key_conflicts({name: silver.select(*cols).distinct() for name, cols in dimensions.items()}, dimensions)
+
+
+def assert_unique_keys(conflicts: DataFrame) -> None:
+    """Raise when a conflicts report (see :func:`key_conflicts`) has rows."""
+    found = conflicts.limit(20).collect()
     if found:
         listed = ", ".join(f"{r.dimension}[{r.key_value}] x{r.versions}" for r in found)
         raise GateError(f"dimension keys carry conflicting attributes: {listed}")
 
 
+def assert_unique_dimension_keys(silver: DataFrame, dimensions: Mapping[str, Sequence[str]] = DIMENSIONS) -> None:
+    assert_unique_keys(dimension_key_conflicts(silver, dimensions))
+
+
 def invalid_date_count(silver: DataFrame) -> DataFrame:
     """Rows without a usable order date (kept, but with no date key)."""
     return silver.agg(
@@ -195,3 +200,14 @@ def upload_run_report(uploads: DataFrame, cleaned: DataFrame, literal: bool = Fa
         "invalid_order_dates",
         "quality_issue_rows",
     )
+
+
+def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """(table_name, row_count) for every table given, one small aggregate
+    per table unioned together."""
+    parts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
+             for name, df in tables.items()]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out

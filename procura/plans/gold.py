@@ -8,12 +8,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from procura.operators import aggregates as agg
 from procura.operators import checks, model
 from procura.operators.headers import assert_columns
-from procura.schemas import FACT_COLUMNS, SILVER_REQUIRED_FOR_FACT
+from procura.schemas import DIMENSIONS, FACT_COLUMNS, SILVER_REQUIRED_FOR_FACT
 from procura.sources.layers import read_layer, write_layer, write_layers
 
 
@@ -44,6 +45,16 @@ AGGREGATE_BUILDERS = {
 }
 
 
+def build_gold(silver: DataFrame) -> dict[str, DataFrame]:
+    """The nine Gold tables as lazy plans over ``silver`` (no gates, no
+    writes): four dimensions, the fact and four rollups of it."""
+    fact = model.fact_procurement(silver)
+    tables = {name: build(silver) for name, build in DIMENSION_BUILDERS.items()}
+    tables["fact_procurement"] = fact
+    tables.update({name: build(fact) for name, build in AGGREGATE_BUILDERS.items()})
+    return tables
+
+
 def check_dimensions(silver: DataFrame) -> None:
     """Gate: every supplier, product and warehouse id has one attribute tuple."""
     checks.assert_unique_dimension_keys(silver)
@@ -55,10 +66,6 @@ def check_fact_inputs(silver: DataFrame) -> None:
     checks.assert_no_null_keys(silver)
 
 
-def publish_dimensions(silver: DataFrame, root: str) -> dict[str, int]:
-    return write_layers({name: build(silver) for name, build in DIMENSION_BUILDERS.items()}, root)
-
-
 def profile_fact(fact: DataFrame) -> dict[str, dict]:
     """Invalid order dates, grain, key nulls and control totals of the fact."""
     return {
@@ -74,12 +81,36 @@ def publish_aggregates(fact: DataFrame, root: str) -> dict[str, int]:
     return write_layers({name: build(fact) for name, build in AGGREGATE_BUILDERS.items()}, root)
 
 
+def gated_dimensions(silver: DataFrame) -> dict[str, DataFrame]:
+    """Build the four dimensions, persist the three keyed ones, and gate
+    their key uniqueness on those same rows, so the distinct tuples are
+    computed once for both the gate and the write. Raises
+    :class:`GateError` on a conflict, after releasing the persisted rows;
+    otherwise the caller releases them after writing."""
+    dims = {name: build(silver) for name, build in DIMENSION_BUILDERS.items()}
+    keyed = {name: dims[name].persist(StorageLevel.MEMORY_AND_DISK) for name in DIMENSIONS}
+    try:
+        checks.assert_unique_keys(checks.key_conflicts(keyed))
+    except checks.GateError:
+        release(keyed)
+        raise
+    return {**dims, **keyed}
+
+
+def release(tables: dict[str, DataFrame]) -> None:
+    for df in tables.values():
+        df.unpersist()
+
+
 def gold_dimensions_job(spark: SparkSession, root: str) -> GoldReport:
     """Read Silver, gate key uniqueness, write the four dimensions."""
     silver = read_layer(spark, root, "silver")
     report = GoldReport({"silver": silver.count()})
-    check_dimensions(silver)
-    report.row_counts.update(publish_dimensions(silver, root))
+    dims = gated_dimensions(silver)
+    try:
+        report.row_counts.update(write_layers(dims, root))
+    finally:
+        release(dims)
     return report
 
 

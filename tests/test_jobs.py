@@ -123,3 +123,24 @@ def test_publish_gold_reads_back_its_fact(spark, small_dir, workdir):
     write_silver(raw, alias_df, workdir)
     report = publish_gold(spark, workdir)
     assert set(report.row_counts) == set(gold.DIMENSION_BUILDERS) | {"fact_procurement"} | set(gold.AGGREGATE_BUILDERS)
+
+
+def test_build_gold_and_row_counts(spark, small_dir):
+    raw, alias_df = read_inputs(spark, small_dir)
+    silver = build_silver(raw, alias_df)
+    tables = gold.build_gold(silver)
+    assert list(tables) == ["dim_supplier", "dim_product", "dim_warehouse", "dim_date", "fact_procurement",
+                            "agg_supplier_performance", "agg_warehouse_performance", "agg_monthly_procurement",
+                            "agg_transport_performance"]
+    counts = {r.table_name: r.row_count for r in checks.row_counts({"silver": silver, **tables}).collect()}
+    assert counts["silver"] == counts["fact_procurement"]
+    assert counts["dim_warehouse"] == silver.select("warehouse_id", "warehouse_city").distinct().count()
+
+
+def test_rate_helpers(spark):
+    from procura.operators.aggregates import add_fulfillment_rate, add_quality_issue_rate
+
+    agg = spark.createDataFrame([(10, 5, 4, 2), (0, 0, 0, 3)],
+                                "total_quantity_ordered long, total_quantity_received long, total_orders long, quality_issue_orders long")
+    rows = add_quality_issue_rate(add_fulfillment_rate(agg)).collect()
+    assert [(r.fulfillment_rate, r.quality_issue_rate) for r in rows] == [(0.5, 0.5), (0.0, 0.0)]
