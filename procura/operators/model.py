@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -39,17 +40,23 @@ def date_bounds(silver: DataFrame, columns: Sequence[str] = DATE_COLUMNS) -> Dat
     return silver.agg(midnight(F.min(lo)).alias("first_day"), midnight(F.max(hi)).alias("last_day"))
 
 
-def calendar(bounds: DataFrame) -> DataFrame:
+def calendar(bounds: DataFrame, earliest: dt.date | None = None, latest: dt.date | None = None) -> DataFrame:
     """One row per day from ``first_day`` to ``last_day`` inclusive, with the
     calendar attributes. The week is the ISO-8601 week paired with the
     calendar year (2024-12-30 is year 2024, week 1). Empty without bounds.
 
     The day count follows the date range, not the data volume, so the
-    spine is generated from the single bounds row.
+    spine is generated from the single bounds row. ``earliest`` and
+    ``latest`` optionally clamp the range, so one mistyped year cannot
+    inflate the calendar by centuries.
     """
-    days = bounds.select(
-        F.explode(F.sequence(F.to_date("first_day"), F.to_date("last_day"), F.expr("INTERVAL 1 DAY"))).alias("d")
-    )
+    lo, hi = F.to_date("first_day"), F.to_date("last_day")
+    if earliest is not None:
+        lo = F.greatest(lo, F.lit(earliest))
+    if latest is not None:
+        hi = F.least(hi, F.lit(latest))
+    spine = F.when(lo <= hi, F.sequence(lo, hi, F.expr("INTERVAL 1 DAY")))
+    days = bounds.select(F.explode(spine).alias("d"))
     d = F.col("d")
     return days.select(
         date_key(d).alias("date_id"),
@@ -64,8 +71,8 @@ def calendar(bounds: DataFrame) -> DataFrame:
     )
 
 
-def dim_date(silver: DataFrame) -> DataFrame:
-    return calendar(date_bounds(silver))
+def dim_date(silver: DataFrame, earliest: dt.date | None = None, latest: dt.date | None = None) -> DataFrame:
+    return calendar(date_bounds(silver), earliest, latest)
 
 
 def fact_procurement(silver: DataFrame) -> DataFrame:

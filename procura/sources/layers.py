@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -30,15 +30,20 @@ def read_layer(spark: SparkSession, root: str, table: str) -> DataFrame:
     return spark.read.parquet(layer_path(root, table))
 
 
-def write_layer(df: DataFrame, root: str, table: str) -> int:
+def write_layer(df: DataFrame, root: str, table: str, partition_by: Sequence[str] = ()) -> int:
     """Replace ``table`` with ``df`` and return the number of rows written.
 
     The count is observed while the rows are written, so it costs no
-    second pass over the data.
+    second pass over the data. ``partition_by`` lays the table out in one
+    folder per value of those columns, so readers filtering on them skip
+    whole folders (for example the fact by ``date_id``).
     """
     observed = Observation(f"rows_{table}")
     counted = df.observe(observed, F.count(F.lit(1)).alias("rows"))
-    counted.write.mode("overwrite").parquet(layer_path(root, table))
+    writer = counted.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(layer_path(root, table))
     return int(observed.get["rows"])
 
 

@@ -144,3 +144,11 @@ def test_rate_helpers(spark):
                                 "total_quantity_ordered long, total_quantity_received long, total_orders long, quality_issue_orders long")
     rows = add_quality_issue_rate(add_fulfillment_rate(agg)).collect()
     assert [(r.fulfillment_rate, r.quality_issue_rate) for r in rows] == [(0.5, 0.5), (0.0, 0.0)]
+
+
+def test_fact_can_be_partitioned(spark, small_dir, workdir):
+    raw, alias_df = read_inputs(spark, small_dir)
+    report = full_refresh(spark, raw, alias_df, workdir, fact_partition_by=["date_id"])
+    fact = read_layer(spark, workdir, "fact_procurement")
+    assert fact.count() == report.row_counts["fact_procurement"]
+    assert any(name.startswith("date_id=") for name in os.listdir(layer_path(workdir, "fact_procurement")))

@@ -236,3 +236,20 @@ def test_silver_requires_all_columns(spark, alias_df):
     raw = raw_orders(spark, {}).drop("priority")
     with pytest.raises(MissingColumnsError, match="priority"):
         build_silver(raw, alias_df)
+
+
+def test_calendar_bounds_clamp_outliers(spark):
+    bounds = spark.createDataFrame([(D(1900, 1, 1), D(2024, 1, 3))], "first_day timestamp_ntz, last_day timestamp_ntz")
+    days = model.calendar(bounds, earliest=dt.date(2024, 1, 1))
+    assert sorted(r.date_id for r in days.collect()) == [20240101, 20240102, 20240103]
+    assert model.calendar(bounds, earliest=dt.date(2025, 1, 1)).count() == 0
+
+
+def test_uploads_gate_names_file_and_column(spark):
+    from procura.operators.headers import assert_uploads_complete
+
+    uploads = spark.createDataFrame(
+        [(7, "po_7.xlsx", D(2024, 1, 1), 10, ["Orders"], ["Order ID"])], UPLOAD_SCHEMA
+    )
+    with pytest.raises(MissingColumnsError, match=r"po_7.xlsx \(file 7\): actual_delivery"):
+        assert_uploads_complete(uploads)
