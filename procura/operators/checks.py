@@ -211,3 +211,8 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+def unique_key_check(dim: DataFrame, key: str) -> DataFrame:
+    """Key values that occur on more than one row of ``dim``, with counts."""
+    return dim.groupBy(key).agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > 1)

@@ -130,3 +130,15 @@ def deduplicate(df: DataFrame, columns: Sequence[str] = ORDER_COLUMNS) -> DataFr
     still sends at most one copy per task to its reducer.
     """
     return df.select(*columns).distinct()
+
+
+def canonicalize_suppliers(df: DataFrame, aliases: DataFrame, literal: bool = False) -> DataFrame:
+    return canonicalize_names(df, aliases, {"supplier_name": "supplier"}, literal)
+
+
+def canonicalize_warehouses(df: DataFrame, aliases: DataFrame, literal: bool = False) -> DataFrame:
+    return canonicalize_names(df, aliases, {"warehouse_city": "warehouse"}, literal)
+
+
+def canonicalize_transport(df: DataFrame, aliases: DataFrame, literal: bool = False) -> DataFrame:
+    return canonicalize_names(df, aliases, {"transport_mode": "transport"}, literal)

@@ -43,3 +43,23 @@ def add_lineage(df: DataFrame, batch_id: str, processed_at: dt.datetime) -> Data
             "etl_processed_timestamp": F.lit(processed_at.isoformat(sep=" ")).cast("timestamp_ntz"),
         }
     )
+
+
+def add_delivery_delay(df: DataFrame) -> DataFrame:
+    """``delivery_delay_days``: actual minus expected delivery, floored days."""
+    return df.withColumn("delivery_delay_days", delivery_measure_columns()["delivery_delay_days"])
+
+
+def add_lead_time(df: DataFrame) -> DataFrame:
+    """``lead_time_days``: actual delivery minus order date, floored days."""
+    return df.withColumn("lead_time_days", delivery_measure_columns()["lead_time_days"])
+
+
+def add_procurement_cost(df: DataFrame) -> DataFrame:
+    """``procurement_cost``: quantity received times unit cost."""
+    return df.withColumn("procurement_cost", delivery_measure_columns()["procurement_cost"])
+
+
+def add_total_cost(df: DataFrame) -> DataFrame:
+    """``total_cost``: procurement cost plus shipping; null with no procurement cost."""
+    return df.withColumn("total_cost", delivery_measure_columns()["total_cost"])

@@ -77,7 +77,12 @@ def assert_uploads_complete(uploads: DataFrame, required: Sequence[str] = ORDER_
 
 def assert_columns(df: DataFrame, required: Sequence[str], what: str) -> None:
     """Fail when ``df`` lacks any of ``required``, listing every missing name."""
-    present = set(df.columns)
-    absent = [c for c in required if c not in present]
+    absent = required_columns(df, required)
     if absent:
         raise MissingColumnsError(f"{what} lacks required columns: {', '.join(absent)}")
+
+
+def required_columns(df: DataFrame, names: Sequence[str]) -> list[str]:
+    """The names in ``names`` that ``df`` lacks, in order (schema only, no job)."""
+    present = set(df.columns)
+    return [c for c in names if c not in present]

@@ -85,3 +85,16 @@ def fact_procurement(silver: DataFrame) -> DataFrame:
             "defect_rate": ratio_or_zero(F.col("defect_count"), F.col("quantity_received")),
         }
     ).select(*FACT_COLUMNS)
+
+
+date_spine = calendar
+
+
+def add_date_key(df: DataFrame) -> DataFrame:
+    """``date_id``: the order date as a ``yyyyMMdd`` integer, null stays null."""
+    return df.withColumn("date_id", date_key(F.col("order_date")))
+
+
+def add_defect_rate(df: DataFrame) -> DataFrame:
+    """``defect_rate``: defects over quantity received, 0 when undefined."""
+    return df.withColumn("defect_rate", ratio_or_zero(F.col("defect_count"), F.col("quantity_received")))

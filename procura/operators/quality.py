@@ -46,3 +46,57 @@ def add_quality_flags(df: DataFrame, literal: bool = False, issue_flags: Sequenc
     """Append the eleven flags; ``has_quality_issue`` is the OR of
     ``issue_flags`` (every flag except ``warehouse_missing`` by default)."""
     return df.withColumns(quality_flag_columns(literal, issue_flags))
+
+
+def add_flag(df: DataFrame, name: str, literal: bool = False) -> DataFrame:
+    """Append one flag by name (see :func:`quality_flag_columns`)."""
+    return df.withColumn(name, quality_flag_columns(literal)[name])
+
+
+def flag_quantity(df: DataFrame) -> DataFrame:
+    """``quantity_issue``: more received than ordered."""
+    return add_flag(df, "quantity_issue")
+
+
+def flag_unit_cost(df: DataFrame) -> DataFrame:
+    """``invalid_unit_cost``: zero or negative unit cost."""
+    return add_flag(df, "invalid_unit_cost")
+
+
+def flag_shipping_cost(df: DataFrame) -> DataFrame:
+    """``invalid_shipping_cost``: negative shipping cost (zero is valid)."""
+    return add_flag(df, "invalid_shipping_cost")
+
+
+def flag_date_order(df: DataFrame) -> DataFrame:
+    """``date_issue``: delivered before it was ordered."""
+    return add_flag(df, "date_issue")
+
+
+def flag_delayed(df: DataFrame) -> DataFrame:
+    """``is_delayed``: delivered after the promised time (full timestamps)."""
+    return add_flag(df, "is_delayed")
+
+
+def flag_missing_names(df: DataFrame) -> DataFrame:
+    """``supplier_missing``, ``warehouse_missing``, ``product_missing``."""
+    flags = quality_flag_columns()
+    return df.withColumns({n: flags[n] for n in ("supplier_missing", "warehouse_missing", "product_missing")})
+
+
+def flag_inspection(df: DataFrame) -> DataFrame:
+    """``inspection_failed``: inspection status ``Rejected``."""
+    return add_flag(df, "inspection_failed")
+
+
+def flag_defect_mismatch(df: DataFrame, literal: bool = False) -> DataFrame:
+    """``defect_mismatch``: rejected with no defect recorded."""
+    return add_flag(df, "defect_mismatch", literal)
+
+
+def flag_any_issue(df: DataFrame, flags: Sequence[str] = ISSUE_FLAGS) -> DataFrame:
+    """``has_quality_issue``: OR of the given flag columns already on ``df``."""
+    any_issue = F.lit(False)
+    for name in flags:
+        any_issue = any_issue | F.col(name)
+    return df.withColumn("has_quality_issue", any_issue)

@@ -76,13 +76,14 @@ def test_1904_dates():
 
 
 def test_unreadable_file_reports_error():
+    # Made-up corrupt file: bytes that are not a zip archive.
     rows = list(decode_workbook("bad.xlsx", b"not a zip"))
     assert len(rows) == 1 and rows[0][1] is None and "BadZipFile" in rows[0][-1]
 
 
 def test_read_workbooks_types_cells(spark, tmp_path):
     (tmp_path / "a.xlsx").write_bytes(_workbook())
-    (tmp_path / "broken.xlsx").write_bytes(b"junk")
+    (tmp_path / "broken.xlsx").write_bytes(b"junk")  # made-up corrupt workbook
     (tmp_path / "skip.txt").write_text("not a workbook")
     df = read_workbooks(spark, str(tmp_path))
     rows = {(r.path.rsplit("/", 1)[-1], r.row_no): r for r in df.collect()}
