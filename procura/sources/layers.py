@@ -26,6 +26,14 @@ def layer_path(root: str, table: str) -> str:
     raise ValueError(f"unknown table {table!r}")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS, object
+    store), asked through Hadoop's FileSystem API."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path))
+
+
 def read_layer(spark: SparkSession, root: str, table: str) -> DataFrame:
     return spark.read.parquet(layer_path(root, table))
 

@@ -25,7 +25,6 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -38,7 +37,7 @@ from procura.operators.headers import MissingColumnsError
 from procura.plans.refresh import publish_gold
 from procura.plans.silver import build_silver, enrich_records
 from procura.schemas import ORDER_COLUMNS, RAW_ORDER_SCHEMA, SILVER_COLUMNS, UPLOAD_SCHEMA
-from procura.sources.layers import layer_path
+from procura.sources.layers import layer_path, path_exists
 
 APPLIED_SCHEMA = "file_id bigint, uploaded_at timestamp_ntz, epoch bigint"
 LOG_SCHEMA = "file_id bigint, file_name string, uploaded_at timestamp_ntz, epoch bigint, arrival int, applied boolean"
@@ -51,10 +50,9 @@ def _state_path(root: str, name: str) -> str:
 def _read_applied(spark: SparkSession, root: str):
     """The upload Silver currently holds, or None."""
     path = _state_path(root, "applied")
-    try:
-        return spark.read.schema(APPLIED_SCHEMA).parquet(path).first()
-    except AnalysisException:
+    if not path_exists(spark, path):
         return None
+    return spark.read.schema(APPLIED_SCHEMA).parquet(path).first()
 
 
 def snapshot_batch(
