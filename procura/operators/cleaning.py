@@ -59,15 +59,17 @@ def apply_aliases(
     lookup: DataFrame,
     columns: Mapping[str, str] = ALIAS_KINDS,
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    small: bool | None = None,
 ) -> DataFrame:
     """Replace each value of ``columns`` that matches an alias of its kind
     with the alias's canonical name; other values pass through.
 
-    The lookup is counted first: when it fits ``max_broadcast_rows`` each
-    kind is broadcast, so the large side is never shuffled; otherwise the
-    joins are left to the planner.
+    When the lookup is known to fit ``max_broadcast_rows`` (``small``, or
+    counted here when not given) each kind is broadcast, so the large side
+    is never shuffled; otherwise the joins are left to the planner.
     """
-    small = lookup.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows
+    if small is None:
+        small = fits(lookup, max_broadcast_rows)
     out = df
     for column, kind in columns.items():
         if column not in out.columns:
@@ -85,6 +87,11 @@ def apply_aliases(
     return out
 
 
+def fits(df: DataFrame, max_rows: int) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows (reads at most one more)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
 def canonicalize_names(
     df: DataFrame,
     aliases: DataFrame,
@@ -94,7 +101,8 @@ def canonicalize_names(
     """Standardise ``columns`` and replace alias spellings by their canonical
     names from ``aliases`` (kind, alias, canonical)."""
     standardized = standardize_text(df, list(columns), literal=literal)
-    return apply_aliases(standardized, alias_lookup(aliases, literal), columns)
+    small = fits(aliases, DEFAULT_BROADCAST_ROWS)
+    return apply_aliases(standardized, alias_lookup(aliases, literal), columns, small=small)
 
 
 def parse_dates(df: DataFrame, columns: Sequence[str] = DATE_COLUMNS) -> DataFrame:
@@ -117,7 +125,10 @@ def clean_purchase_orders(raw: DataFrame, aliases: DataFrame, literal: bool = Fa
     that order. No row is dropped; extra columns (such as ``file_id`` and
     ``row_no``) pass through."""
     text = standardize_text(raw, TEXT_COLUMNS, literal=literal)
-    named = apply_aliases(text, alias_lookup(aliases, literal), ALIAS_KINDS)
+    # The lookup has at most one row per alias entry, so counting the raw
+    # list bounds it without running the lookup's aggregation.
+    small = fits(aliases, DEFAULT_BROADCAST_ROWS)
+    named = apply_aliases(text, alias_lookup(aliases, literal), ALIAS_KINDS, small=small)
     return fill_defaults(parse_dates(named))
 
 
