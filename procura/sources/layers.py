@@ -55,12 +55,19 @@ def write_layer(df: DataFrame, root: str, table: str, partition_by: Sequence[str
     return int(observed.get["rows"])
 
 
-def write_layers(tables: Mapping[str, DataFrame], root: str, concurrent: bool = True) -> dict[str, int]:
+def write_layers(
+    tables: Mapping[str, DataFrame],
+    root: str,
+    concurrent: bool = True,
+    partition_by: Mapping[str, Sequence[str]] | None = None,
+) -> dict[str, int]:
     """Write independent tables, submitting their jobs together so small
     tables share the cluster instead of waiting for each other. Returns the
-    row count of each table, in the order given."""
+    row count of each table, in the order given. ``partition_by`` maps a
+    table name to its partition columns."""
+    layout = partition_by or {}
     if not concurrent or len(tables) < 2:
-        return {name: write_layer(df, root, name) for name, df in tables.items()}
+        return {name: write_layer(df, root, name, layout.get(name, ())) for name, df in tables.items()}
     with ThreadPoolExecutor(max_workers=len(tables)) as pool:
-        futures = {name: pool.submit(write_layer, df, root, name) for name, df in tables.items()}
+        futures = {name: pool.submit(write_layer, df, root, name, layout.get(name, ())) for name, df in tables.items()}
         return {name: future.result() for name, future in futures.items()}
