@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from procura.functions.dates import to_timestamp_ntz
-from procura.functions.lookup import DEFAULT_BROADCAST_ROWS
+from procura.functions.lookup import DEFAULT_BROADCAST_ROWS, fits
 from procura.functions.text import standardize, strip_whitespace
 from procura.schemas import ALIAS_KINDS, DATE_COLUMNS, DEFAULTS, ORDER_COLUMNS, TEXT_COLUMNS
 
@@ -87,11 +87,6 @@ def apply_aliases(
     return out
 
 
-def fits(df: DataFrame, max_rows: int) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows (reads at most one more)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
 def canonicalize_names(
     df: DataFrame,
     aliases: DataFrame,

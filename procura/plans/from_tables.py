@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from procura.operators import aggregates, checks, cleaning, headers, model, reports
 from procura.operators.checks import GateError
+from procura.operators.enrich import add_delivery_measures
 from procura.operators.headers import MissingColumnsError
+from procura.operators.quality import add_quality_flags
 from procura.plans import gold
 from procura.plans.refresh import full_refresh as run_full_refresh
-from procura.operators.enrich import add_delivery_measures
-from procura.operators.quality import add_quality_flags
 from procura.plans.silver import build_silver, write_silver
-from procura.schemas import GOLD_TABLES, ALIAS_KINDS, DATE_COLUMNS, DEFAULTS, FLAG_COLUMNS, MEASURE_COLUMNS, TEXT_COLUMNS
+from procura.schemas import ALIAS_KINDS, DATE_COLUMNS, DEFAULTS, FLAG_COLUMNS, GOLD_TABLES, MEASURE_COLUMNS, TEXT_COLUMNS
 from procura.session import run_folder
 from procura.sources.layers import read_layer, write_layer
 from procura.sources.tables import read_inputs, read_upload_files, table_glob, table_path
