@@ -49,10 +49,12 @@ def _fact(spark: SparkSession, root: str) -> DataFrame:
 
 
 def normalize_headers(spark: SparkSession, root: str) -> DataFrame:
+    """One row per header cell of every upload: position, raw text, normalised column name, and whether another cell of the same file normalises to the same name."""
     return headers.header_cells(_uploads(spark, root))
 
 
 def file_missing_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Per upload, each of the 25 purchase-order columns its normalised header lacks."""
     return headers.missing_required_columns(_uploads(spark, root))
 
 
@@ -60,51 +62,62 @@ def file_missing_columns(spark: SparkSession, root: str) -> DataFrame:
 
 
 def standardize_text(spark: SparkSession, root: str) -> DataFrame:
+    """The 12 descriptive text columns of every raw row, trimmed and title-cased."""
     raw, _ = read_inputs(spark, root)
     return cleaning.standardize_text(raw).select(*_KEY, *TEXT_COLUMNS)
 
 
 def canonicalize_names(spark: SparkSession, root: str) -> DataFrame:
+    """Supplier, warehouse and transport names of every raw row, standardised and mapped to their canonical names."""
     raw, aliases = read_inputs(spark, root)
     return cleaning.canonicalize_names(raw, aliases).select(*_KEY, *ALIAS_KINDS)
 
 
 def parse_dates(spark: SparkSession, root: str) -> DataFrame:
+    """The three date columns of every raw row as timestamps; unusable text becomes null."""
     raw, _ = read_inputs(spark, root)
     return cleaning.parse_dates(raw).select(*_KEY, *DATE_COLUMNS)
 
 
 def fill_defaults(spark: SparkSession, root: str) -> DataFrame:
+    """Shipping cost, carrier, remarks and inspection status of every raw row with the standard defaults filled in."""
     raw, _ = read_inputs(spark, root)
     text = [c for c in DEFAULTS if c in TEXT_COLUMNS]
     return cleaning.fill_defaults(cleaning.standardize_text(raw, text)).select(*_KEY, *DEFAULTS)
 
 
 def clean_purchase_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Every raw row cleaned (text, aliases, dates, defaults), before deduplication."""
     return _cleaned(spark, root)
 
 
 def clean_purchase_orders_literal(spark: SparkSession, root: str) -> DataFrame:
+    """Every raw row cleaned exactly as the original job did, quirks included."""
     return _cleaned(spark, root, literal=True)
 
 
 def deduplicate_orders(spark: SparkSession, root: str) -> DataFrame:
+    """The distinct cleaned records (25 columns, nulls equal)."""
     return cleaning.deduplicate(_cleaned(spark, root))
 
 
 def duplicate_report(spark: SparkSession, root: str) -> DataFrame:
+    """Rows before and after deduplication and the rows removed."""
     return checks.duplicate_report(_cleaned(spark, root))
 
 
 def quality_flags(spark: SparkSession, root: str) -> DataFrame:
+    """The eleven data-quality flags of every cleaned raw row."""
     return add_quality_flags(_cleaned(spark, root)).select(*_KEY, *FLAG_COLUMNS)
 
 
 def delivery_measures(spark: SparkSession, root: str) -> DataFrame:
+    """Delay, lead time, procurement cost and total cost of every cleaned raw row."""
     return add_delivery_measures(_cleaned(spark, root)).select(*_KEY, *MEASURE_COLUMNS)
 
 
 def upload_run_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per upload: raw rows, distinct records, repeats removed, records without an order date and flagged records."""
     return checks.upload_run_report(_uploads(spark, root), _cleaned(spark, root))
 
 
@@ -127,18 +140,22 @@ def silver_etl_literal(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quality_flag_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Silver rows raising each of the eleven flags, with the Silver row count."""
     return checks.quality_flag_counts(_silver(spark, root))
 
 
 def null_key_check(spark: SparkSession, root: str) -> DataFrame:
+    """Silver rows with a null supplier, product or warehouse id, and whether the fact gate passes."""
     return checks.null_key_check(_silver(spark, root))
 
 
 def dimension_key_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Supplier, product and warehouse ids with more than one attribute tuple in Silver."""
     return checks.dimension_key_conflicts(_silver(spark, root))
 
 
 def invalid_date_count(spark: SparkSession, root: str) -> DataFrame:
+    """Silver rows without a usable order date, and all Silver rows."""
     return checks.invalid_date_count(_silver(spark, root))
 
 
@@ -146,46 +163,57 @@ def invalid_date_count(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dim_supplier(spark: SparkSession, root: str) -> DataFrame:
+    """The supplier dimension: distinct (id, name, country) tuples of Silver."""
     return model.dim_supplier(_silver(spark, root))
 
 
 def dim_product(spark: SparkSession, root: str) -> DataFrame:
+    """The product dimension: distinct (id, name, category) tuples of Silver."""
     return model.dim_product(_silver(spark, root))
 
 
 def dim_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """The warehouse dimension: distinct (id, city) tuples of Silver."""
     return model.dim_warehouse(_silver(spark, root))
 
 
 def date_bounds(spark: SparkSession, root: str) -> DataFrame:
+    """First and last day touched by any date in Silver."""
     return model.date_bounds(_silver(spark, root))
 
 
 def dim_date(spark: SparkSession, root: str) -> DataFrame:
+    """The calendar dimension: one row per day between the Silver date bounds."""
     return model.dim_date(_silver(spark, root))
 
 
 def fact_procurement(spark: SparkSession, root: str) -> DataFrame:
+    """The procurement fact: one row per Silver record with keys, date key, measures and defect rate."""
     return _fact(spark, root)
 
 
 def agg_supplier_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Cost, delivery and quality rollup per supplier."""
     return aggregates.agg_supplier_performance(_fact(spark, root))
 
 
 def agg_warehouse_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Volume, cost, delivery and quality rollup per warehouse."""
     return aggregates.agg_warehouse_performance(_fact(spark, root))
 
 
 def agg_monthly_procurement(spark: SparkSession, root: str) -> DataFrame:
+    """Volume, cost, delivery and quality rollup per order month."""
     return aggregates.agg_monthly_procurement(_fact(spark, root))
 
 
 def agg_transport_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Volume, cost, delay and lead-time rollup per transport mode."""
     return aggregates.agg_transport_performance(_fact(spark, root))
 
 
 def approx_orders_by_supplier(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct orders per supplier from mergeable sketches."""
     return aggregates.approx_orders_by_supplier(_fact(spark, root))
 
 
@@ -193,18 +221,22 @@ def approx_orders_by_supplier(spark: SparkSession, root: str) -> DataFrame:
 
 
 def grain_report(spark: SparkSession, root: str) -> DataFrame:
+    """Fact rows, distinct order ids and repeated order ids."""
     return checks.grain_report(_fact(spark, root))
 
 
 def foreign_key_nulls(spark: SparkSession, root: str) -> DataFrame:
+    """Fact rows with a null supplier, product, warehouse or date key."""
     return checks.foreign_key_nulls(_fact(spark, root))
 
 
 def business_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Control totals of the fact: quantities, costs, defects and flagged rows."""
     return checks.business_totals(_fact(spark, root))
 
 
 def orphan_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Non-null fact keys that no row of their dimension carries."""
     silver = _silver(spark, root)
     dims = {
         "dim_supplier": model.dim_supplier(silver),
@@ -219,55 +251,67 @@ def orphan_keys(spark: SparkSession, root: str) -> DataFrame:
 
 
 def kpi_total_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Dashboard card: distinct orders."""
     return reports.kpi_total_orders(_fact(spark, root))
 
 
 def kpi_total_cost(spark: SparkSession, root: str) -> DataFrame:
+    """Dashboard card: total landed cost."""
     return reports.kpi_total_cost(_fact(spark, root))
 
 
 def kpi_avg_delivery_delay(spark: SparkSession, root: str) -> DataFrame:
+    """Dashboard card: average delivery delay in days."""
     return reports.kpi_avg_delivery_delay(_fact(spark, root))
 
 
 def kpi_quality_issue_pct(spark: SparkSession, root: str) -> DataFrame:
+    """Dashboard card: flagged lines per 100 distinct orders."""
     return reports.kpi_quality_issue_pct(_fact(spark, root))
 
 
 def spend_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """Procurement spend per product category, ranked."""
     silver = _silver(spark, root)
     return reports.spend_by_category(model.fact_procurement(silver), model.dim_product(silver))
 
 
 def order_volume_by_supplier(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct orders per supplier with its name, ranked."""
     silver = _silver(spark, root)
     return reports.order_volume_by_supplier(model.fact_procurement(silver), model.dim_supplier(silver))
 
 
 def procurement_cost_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Procurement spend per calendar month, in time order."""
     return reports.procurement_cost_trend(_fact(spark, root))
 
 
 def ordered_vs_received(spark: SparkSession, root: str) -> DataFrame:
+    """Ordered and received quantities and the fulfillment rate per product category."""
     silver = _silver(spark, root)
     return reports.ordered_vs_received(model.fact_procurement(silver), model.dim_product(silver))
 
 
 def delay_by_transport(spark: SparkSession, root: str) -> DataFrame:
+    """Average delivery delay per transport mode, ranked."""
     return reports.delay_by_transport(_fact(spark, root))
 
 
 def defect_rate_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """Mean line defect rate per product category, ranked."""
     silver = _silver(spark, root)
     return reports.defect_rate_by_category(model.fact_procurement(silver), model.dim_product(silver))
 
 
 def quality_issues_by_supplier(spark: SparkSession, root: str) -> DataFrame:
+    """Flagged lines per supplier with its name, ranked."""
     silver = _silver(spark, root)
     return reports.quality_issues_by_supplier(model.fact_procurement(silver), model.dim_supplier(silver))
 
 
 def order_status_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct orders per order status and each status's share."""
     return reports.order_status_distribution(_fact(spark, root))
 
 
