@@ -133,6 +133,7 @@ def silver_etl(spark: SparkSession, root: str) -> DataFrame:
 
 
 def silver_etl_literal(spark: SparkSession, root: str) -> DataFrame:
+    """Silver built and written exactly as the original job did, quirks included."""
     raw, aliases = read_inputs(spark, root)
     out = run_folder(spark, "silver-literal")
     write_silver(raw, aliases, out, literal=True)
@@ -364,6 +365,8 @@ def gold_aggregations_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def full_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Row counts of Silver and the nine Gold tables after a full gated
+    refresh; no rows when a gate stops the publish."""
     raw, aliases = read_inputs(spark, root)
     out = run_folder(spark, "full-refresh")
     try:
