@@ -3,6 +3,8 @@ pushed filters."""
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from procura.operators import aggregates, reports
 from procura.operators.cleaning import clean_purchase_orders
 from procura.plans.refresh import full_refresh
@@ -57,3 +59,19 @@ def test_rollups_prune_and_push_down(spark, small_dir, workdir):
     read_schema = kpi._jdf.queryExecution().sparkPlan().toString().split("ReadSchema:")[1].split("\n")[0]
     assert read_schema.strip() == "struct<order_id:string>"
     assert read_purchase_orders(spark, table_path(small_dir, "purchase_orders")).columns[:2] == ["file_id", "row_no"]
+
+
+def test_dedup_pre_aggregates_before_its_exchange(spark):
+    from tests.rows import DEFAULT_ALIASES, aliases, raw_orders
+
+    # Made-up skew: one record makes up a third of all rows (100 of 300).
+    hot = raw_orders(spark, {"order_id": "PO-HOT"})
+    copies = hot.withColumn("row_no", F.explode(F.sequence(F.lit(1).cast("bigint"), F.lit(100).cast("bigint"))))
+    rest = raw_orders(spark, *[{"order_id": f"PO-{i}", "row_no": i} for i in range(200)])
+    raw = rest.unionByName(copies).repartition(8)
+    silver = build_silver(raw, aliases(spark, *DEFAULT_ALIASES))
+    assert silver.count() == 201
+    plan = silver._jdf.queryExecution().executedPlan().toString()
+    below_exchange = plan.split("Exchange hashpartitioning")[1]
+    assert "HashAggregate" in plan.split("Exchange hashpartitioning")[0]
+    assert "HashAggregate" in below_exchange
