@@ -46,16 +46,17 @@ _COLUMN_REF = re.compile(r"([A-Z]+)")
 # Characters that XML cannot carry are stored as _xHHHH_ in cell text.
 _ESCAPED_CHAR = re.compile(r"_x([0-9A-Fa-f]{4})_")
 
-DECODED_SCHEMA = T.StructType(
-    [T.StructField("path", T.StringType()), T.StructField("row_no", T.LongType())]
-    + [T.StructField(c, T.StringType()) for c in ORDER_COLUMNS]
-    + [T.StructField("error", T.StringType())]
-)
+def decoded_schema(columns: Sequence[str] = ORDER_COLUMNS) -> T.StructType:
+    """Text rows as decoded: the file, its sheet row, one text column per
+    wanted name, and an error message for unreadable files."""
+    return T.StructType(
+        [T.StructField("path", T.StringType()), T.StructField("row_no", T.LongType())]
+        + [T.StructField(c, T.StringType()) for c in columns]
+        + [T.StructField("error", T.StringType())]
+    )
 
 
-_ARROW_SCHEMA = pa.schema(
-    [("path", pa.string()), ("row_no", pa.int64())] + [(c, pa.string()) for c in ORDER_COLUMNS] + [("error", pa.string())]
-)
+DECODED_SCHEMA = decoded_schema()
 
 
 def _column_index(ref: str) -> int:
@@ -172,24 +173,35 @@ def decode_workbook(path: str, content: bytes, columns: Sequence[str] = ORDER_CO
         yield (path, None, *([None] * len(columns)), f"{type(failure).__name__}: {failure}")
 
 
-def _to_batch(rows: list[tuple]) -> pa.RecordBatch:
+def _arrow_schema(columns: Sequence[str]) -> pa.Schema:
+    return pa.schema([("path", pa.string()), ("row_no", pa.int64())] + [(c, pa.string()) for c in columns] + [("error", pa.string())])
+
+
+def _to_batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     columns = list(zip(*rows))
-    return pa.RecordBatch.from_arrays([pa.array(c, type=f.type) for c, f in zip(columns, _ARROW_SCHEMA)], schema=_ARROW_SCHEMA)
+    return pa.RecordBatch.from_arrays([pa.array(c, type=f.type) for c, f in zip(columns, schema)], schema=schema)
 
 
-def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        paths = batch.column("path").to_pylist()
-        for i, path in enumerate(paths):
-            content = batch.column("content")[i].as_py()
-            buffer: list[tuple] = []
-            for row in decode_workbook(path, content):
-                buffer.append(row)
-                if len(buffer) >= 10_000:
-                    yield _to_batch(buffer)
-                    buffer = []
-            if buffer:
-                yield _to_batch(buffer)
+def _decoder(columns: Sequence[str], batch_rows: int = 10_000):
+    """The per-partition function: decode each file of each input batch and
+    stream its rows out in Arrow batches of at most ``batch_rows``."""
+    schema = _arrow_schema(columns)
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            paths = batch.column("path").to_pylist()
+            for i, path in enumerate(paths):
+                content = batch.column("content")[i].as_py()
+                buffer: list[tuple] = []
+                for row in decode_workbook(path, content, columns):
+                    buffer.append(row)
+                    if len(buffer) >= batch_rows:
+                        yield _to_batch(buffer, schema)
+                        buffer = []
+                if buffer:
+                    yield _to_batch(buffer, schema)
+
+    return decode
 
 
 def ship_package() -> None:
@@ -200,26 +212,34 @@ def ship_package() -> None:
     cloudpickle.register_pickle_by_value(procura)
 
 
-def decode_landed(files: DataFrame) -> DataFrame:
+def _cell_fields(schema: T.StructType) -> list[T.StructField]:
+    """The schema's cell columns (the reader supplies file and row)."""
+    return [f for f in schema.fields if f.name not in ("file_id", "row_no")]
+
+
+def decode_landed(files: DataFrame, columns: Sequence[str] = ORDER_COLUMNS) -> DataFrame:
     """Decode a ``binaryFile`` DataFrame (path, content, ...) into text rows."""
     ship_package()
-    return files.select("path", "content").mapInArrow(_decode_batches, DECODED_SCHEMA)
+    return files.select("path", "content").mapInArrow(_decoder(list(columns)), decoded_schema(columns))
 
 
-def type_cells(decoded: DataFrame) -> DataFrame:
-    """Cast decoded text to the raw purchase-order types (lenient: text
-    that is not a number becomes null)."""
-    types = {f.name: f.dataType for f in RAW_ORDER_SCHEMA.fields}
+def type_cells(decoded: DataFrame, schema: T.StructType = RAW_ORDER_SCHEMA) -> DataFrame:
+    """Cast decoded text to the declared types (lenient: text that is not a
+    valid value of the type becomes null)."""
     typed = [
-        F.col(c) if isinstance(types[c], T.StringType) else F.expr(f"try_cast({c} AS {types[c].simpleString()})").alias(c)
-        for c in ORDER_COLUMNS
+        F.col(f.name) if isinstance(f.dataType, T.StringType) else F.col(f.name).try_cast(f.dataType).alias(f.name)
+        for f in _cell_fields(schema)
     ]
     return decoded.select("path", "row_no", *typed, "error")
 
 
-def read_workbooks(spark: SparkSession, path: str, pattern: str = "*.xlsx") -> DataFrame:
-    """Every landed workbook under ``path`` as raw rows: the file's path,
-    its sheet row number and the 25 purchase-order cells, typed. Files that
-    cannot be decoded appear once with ``error`` set."""
+def read_workbooks(
+    spark: SparkSession, path: str, schema: T.StructType = RAW_ORDER_SCHEMA, pattern: str = "*.xlsx"
+) -> DataFrame:
+    """Every landed workbook under ``path`` as raw rows: the file's path, its
+    sheet row number and the cells named by ``schema`` (by normalised
+    header), typed as declared. Files that cannot be decoded appear once
+    with ``error`` set."""
+    columns = [f.name for f in _cell_fields(schema)]
     files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).option("recursiveFileLookup", "true").load(path)
-    return type_cells(decode_landed(files))
+    return type_cells(decode_landed(files, columns), schema)

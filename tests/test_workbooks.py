@@ -92,3 +92,13 @@ def test_read_workbooks_types_cells(spark, tmp_path):
     assert (good.quantity_ordered, good.unit_cost, good.order_id) == (12, 2.75, "PO-1")
     assert rows[("a.xlsx", 4)].unit_cost is None
     assert rows[("broken.xlsx", None)].error.startswith("BadZipFile")
+
+
+def test_read_workbooks_with_declared_schema(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    (tmp_path / "a.xlsx").write_bytes(_workbook())
+    schema = T.StructType([T.StructField("order_id", T.StringType()), T.StructField("unit_cost", T.DoubleType())])
+    df = read_workbooks(spark, str(tmp_path), schema)
+    assert df.columns == ["path", "row_no", "order_id", "unit_cost", "error"]
+    assert sorted((r.order_id, r.unit_cost) for r in df.collect()) == [("PO-1", 2.75), ("PO-2", None)]
