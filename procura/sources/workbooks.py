@@ -56,8 +56,6 @@ def decoded_schema(columns: Sequence[str] = ORDER_COLUMNS) -> T.StructType:
     )
 
 
-DECODED_SCHEMA = decoded_schema()
-
 
 def _column_index(ref: str) -> int:
     letters = _COLUMN_REF.match(ref).group(1)
