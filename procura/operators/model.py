@@ -45,8 +45,7 @@ def calendar(bounds: DataFrame, earliest: dt.date | None = None, latest: dt.date
     calendar attributes. The week is the ISO-8601 week paired with the
     calendar year (2024-12-30 is year 2024, week 1). Empty without bounds.
 
-    The day count follows the date range, not the data volume, so the
-    spine is generated from the single bounds row. ``earliest`` and
+    The day count follows the date range, not the data volume. ``earliest`` and
     ``latest`` optionally clamp the range, so one mistyped year cannot
     inflate the calendar by centuries.
     """
@@ -55,8 +54,14 @@ def calendar(bounds: DataFrame, earliest: dt.date | None = None, latest: dt.date
         lo = F.greatest(lo, F.lit(earliest))
     if latest is not None:
         hi = F.least(hi, F.lit(latest))
-    spine = F.when(lo <= hi, F.sequence(lo, hi, F.expr("INTERVAL 1 DAY")))
-    days = bounds.select(F.explode(spine).alias("d"))
+    # One row per calendar year first, spread over the cluster, then the
+    # days of each year: no single task generates a long range alone.
+    years = bounds.select(
+        lo.alias("lo"), hi.alias("hi"), F.explode(F.when(lo <= hi, F.sequence(F.year(lo), F.year(hi)))).alias("y")
+    ).repartition("y")
+    start = F.greatest(F.make_date("y", F.lit(1), F.lit(1)), F.col("lo"))
+    end = F.least(F.make_date("y", F.lit(12), F.lit(31)), F.col("hi"))
+    days = years.select(F.explode(F.sequence(start, end, F.expr("INTERVAL 1 DAY"))).alias("d"))
     d = F.col("d")
     return days.select(
         date_key(d).alias("date_id"),
