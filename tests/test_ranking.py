@@ -53,3 +53,18 @@ def test_rank_plan_shares_the_range_exchange(spark):
     ranked.collect()
     plan = ranked._jdf.queryExecution().executedPlan().toString()
     assert "ReusedExchange" in plan or plan.count("rangepartitioning") == 1
+
+
+def test_rank_ignores_shuffle_partitions(spark):
+    rows = _data(400, seed=11)
+    df = spark.createDataFrame(rows, "key string, measure double")
+    order = [F.col("measure").desc_nulls_last(), F.col("key").asc_nulls_last()]
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for partitions in ("1", "3", "13"):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            results.append({r.key: r.rank for r in rank_rows(df.repartition(7), order).collect()})
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+    assert results[0] == results[1] == results[2] == _expected(rows)

@@ -105,3 +105,46 @@ def test_gold_refresh_equals_batch_publish(spark, small_dir, workdir):
     publish_gold(spark, batch_root)
     for table, rows in streamed.items():
         assert same_rows(rows, _rows(read_layer(spark, batch_root, table))), table
+
+
+def _gold_files(root: str) -> dict[str, float]:
+    out = {}
+    for folder, _, files in os.walk(os.path.join(root, "gold")):
+        for name in files:
+            out[os.path.join(folder, name)] = os.path.getmtime(os.path.join(folder, name))
+    return out
+
+
+def test_failed_gate_keeps_previous_gold(spark, workdir):
+    import datetime as dt
+
+    from procura.schemas import UPLOAD_SCHEMA
+    from tests.rows import DEFAULT_ALIASES, aliases, raw_orders
+
+    alias_df = aliases(spark, *DEFAULT_ALIASES)
+    # Made-up uploads: file 1 is clean; in file 2 one supplier carries two countries.
+    orders = raw_orders(
+        spark,
+        {"file_id": 1, "order_id": "A"},
+        {"file_id": 2, "order_id": "B", "supplier_country": "India"},
+        {"file_id": 2, "order_id": "C", "supplier_country": "IN"},
+    )
+    landing, out, checkpoint = f"{workdir}/landing", f"{workdir}/out", f"{workdir}/checkpoint"
+    for file_id in (1, 2):
+        upload = spark.createDataFrame(
+            [(file_id, f"po_{file_id}.xlsx", dt.datetime(2024, 1, file_id), 100, ["Orders"], ["order_id"])], UPLOAD_SCHEMA
+        )
+        _land(upload.toArrow(), landing, f"uploads-{file_id}.parquet")
+        outcomes = {}
+        streaming.start_silver_snapshots(
+            spark, landing, orders, alias_df, out, checkpoint, gold=True, files_per_trigger=1,
+            on_batch=outcomes.__setitem__,
+        ).awaitTermination()
+        if file_id == 1:
+            assert list(outcomes.values()) == ["published"]
+            published = _gold_files(out)
+            assert published
+        else:
+            assert list(outcomes.values())[0].startswith("gate failed")
+            assert _gold_files(out) == published
+            assert {r.order_id for r in read_layer(spark, out, "silver").collect()} == {"B", "C"}
