@@ -157,15 +157,16 @@ def start_silver_incremental(
     literal: bool = False,
     files_per_trigger: int | None = None,
     available_now: bool = True,
-    spread_partitions: int | None = -1,
+    spread: bool = True,
+    spread_partitions: int | None = None,
 ) -> StreamingQuery:
     """Stream purchase-order rows from ``orders_source`` and append each new
     distinct cleaned record to the incremental Silver under ``root``.
 
-    Uploads are small files that Parquet cannot split, so each micro-batch
-    is first spread round-robin over ``spread_partitions`` tasks (default:
-    the session's parallelism; ``None`` keeps the source's own splits)
-    before the row-by-row cleaning.
+    Uploads are small files that Parquet cannot split, so with ``spread``
+    each micro-batch is first spread round-robin over ``spread_partitions``
+    tasks (default: the session's parallelism) before the row-by-row
+    cleaning; without it the source's own splits are kept.
 
     Records equal in all 25 cleaned columns are dropped against every
     earlier micro-batch through the streaming deduplication state (no
@@ -176,10 +177,8 @@ def start_silver_incremental(
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     raw = reader.parquet(orders_source)
-    if spread_partitions == -1:
-        spread_partitions = spark.sparkContext.defaultParallelism
-    if spread_partitions:
-        raw = raw.repartition(spread_partitions)
+    if spread:
+        raw = raw.repartition(spread_partitions or spark.sparkContext.defaultParallelism)
     records = clean_purchase_orders(raw, aliases, literal=literal).select(*ORDER_COLUMNS).dropDuplicates(ORDER_COLUMNS)
     target = incremental_path(root)
 
