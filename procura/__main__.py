@@ -1,7 +1,6 @@
 """Command line: run the Silver build, the Gold publish or the full refresh.
 
-    spark-submit --py-files procura.zip procura/__main__.py full-refresh \
-        --input /data/procurement --output /lake/procurement
+    spark-submit --py-files procura.zip procura/__main__.py full-refresh --input DIR --output DIR
     python -m procura silver --input DIR --output DIR [--literal]
     python -m procura gold --output DIR [--fact-partition-by date_id]
 
