@@ -36,10 +36,16 @@ def rank_rows(
 
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    ranged = df.repartitionByRange(n, *order)
     rid = F.monotonically_increasing_id()
-    tagged = ordered.withColumn("_rid", rid).withColumn("_part", F.shiftright(F.col("_rid"), _PART_BITS))
-    counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
+    tagged = (
+        ranged.sortWithinPartitions(*order)
+        .withColumn("_rid", rid)
+        .withColumn("_part", F.shiftright(F.col("_rid"), _PART_BITS))
+    )
+    # Row counts per partition need no sort: count straight off the range
+    # exchange, which both branches share.
+    counts = ranged.groupBy(F.spark_partition_id().cast("bigint").alias("_part")).agg(F.count(F.lit(1)).alias("_rows"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
     position = F.col("_offset") + F.col("_rid") - F.shiftleft(F.col("_part"), _PART_BITS) + 1
