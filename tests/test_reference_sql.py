@@ -16,35 +16,8 @@ RUN_COLUMNS = {
 }
 
 # The small copy with nulls, repeated rows and repeated keys exercises the
-# gates, null groups and alias conflicts; these queries run on it too.
-ODD_QUERIES = [
-    "normalize_headers",
-    "file_missing_columns",
-    "clean_purchase_orders",
-    "clean_purchase_orders_literal",
-    "duplicate_report",
-    "upload_run_report",
-    "silver_etl",
-    "silver_etl_literal",
-    "dimension_key_conflicts",
-    "null_key_check",
-    "agg_supplier_performance",
-    "agg_warehouse_performance",
-    "agg_monthly_procurement",
-    "agg_transport_performance",
-    "grain_report",
-    "orphan_keys",
-    "spend_by_category",
-    "order_volume_by_supplier",
-    "order_status_distribution",
-    "gold_dimensions_job",
-    "gold_fact_job",
-    "gold_aggregations_job",
-    "full_refresh",
-    "stream_silver_snapshot",
-    "stream_gold_refresh",
-    "silver_incremental",
-]
+# gates, null groups and alias conflicts; every query runs on it too.
+ODD_QUERIES = sorted(REFERENCE_SQL)
 
 
 def _check(spark, root: str, name: str) -> None:
