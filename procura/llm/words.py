@@ -84,8 +84,8 @@ class WordRuns:
         return self.hashes[self.offsets[i] : self.offsets[i + 1]]
 
 
-def hash_words(texts: pa.Array, word_bytes: np.ndarray = SPACED) -> WordRuns:
-    """Hash every word of every row; A-Z count as a-z."""
+def hash_words(texts: pa.Array, word_bytes: np.ndarray = SPACED, first_bytes: int | None = None) -> WordRuns:
+    """Hash every word of every row, or only its ``first_bytes``; A-Z count as a-z."""
     global _POWERS
     raw, offsets = string_buffers(texts)
     is_word = word_bytes[raw]
@@ -115,6 +115,8 @@ def hash_words(texts: pa.Array, word_bytes: np.ndarray = SPACED) -> WordRuns:
         sums = np.zeros(size + 1, dtype=np.uint64)
         np.cumsum(_LOWER_VALUES[raw[first:last]] * ahead[:size], out=sums[1:])
         a, b = starts[done:stop] - first, ends[done:stop] - first
+        if first_bytes:
+            b = np.minimum(b, a + first_bytes)
         hashes[done:stop] = (sums[b] - sums[a]) * back[a]
         done = stop
     return WordRuns(mix(hashes), starts, ends, np.searchsorted(starts, offsets))
