@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import bisect
 import os
+import unicodedata
 import zlib
 
 import numpy as np
@@ -20,22 +21,31 @@ from pyspark.sql import functions as F
 
 from procura.llm.frames import pieces, store
 
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
 CACHED_LENGTH = 64
+JOINED_WORDS = 500
+# Marks that end a run of letters and form a token run of their own; the apostrophe may join letters, so it is not here.
+MARKS = ".,;:!?#$%&*|"
 _tokenizers: dict[int, WordTokenizer] = {}
 
 
 class WordTokenizer:
-    """Token ids of whole texts for tokenizers that split at white space.
+    """Token ids of whole texts for lower-casing tokenizers with word-end tokens.
 
     No token of such a vocabulary spans white space, so the ids of a text
-    are those of its words in a row, and common words are encoded once.
+    are those of its words in a row, and each known word costs one lookup.
+    New words of letters alone are encoded many at a time: every word ends
+    with a token that carries the word-end suffix.
     """
 
     def __init__(self, definition: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.known: dict[str, bytes] = {"": b""}
 
     @classmethod
@@ -48,23 +58,53 @@ class WordTokenizer:
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian unsigned 32-bit integers."""
+        if "\u03a3" not in text:  # a capital sigma is lower-cased by its place in the word
+            text = unicodedata.normalize("NFC", text).lower()
         words = text.replace("\n", " ").split(" ")
+        if len(self.known) > CACHED_WORDS:
+            self.known = {"": b""}
         known = self.known
-        try:
-            return b"".join([known[w] for w in words])
-        except KeyError:
-            pass
-        if len(known) > CACHED_WORDS:
-            known.clear()
-            known[""] = b""
-        new = list({w for w in words if w not in known})
+        new = [w for w in set(words) if w not in known]
+        if new:
+            self._learn(new)
+        ids = b"".join([known[w] for w in words])
+        for word in new:
+            if len(word) > CACHED_LENGTH:
+                known.pop(word, None)
+                known.pop(word.rstrip(MARKS) or word, None)
+        return ids
+
+    def _learn(self, words: list[str]) -> None:
+        known = self.known
+        cores = [(w, w.rstrip(MARKS)) for w in words]
+        cores = [(w, core if core.isalpha() else w) for w, core in cores]
+        known |= self._letters(list({core for _, core in cores if core.isalpha() and core not in known}))
+        others = {core for _, core in cores if not core.isalpha()} | {w[len(core) :] for w, core in cores}
+        known |= self._separately([w for w in others if w not in known])
+        for word, core in cores:
+            if word is not core:
+                known[word] = known[core] + known[word[len(core) :]]
+
+    def _letters(self, words: list[str]) -> dict[str, bytes]:
+        found = {}
+        for at in range(0, len(words), JOINED_WORDS):
+            part = words[at : at + JOINED_WORDS]
+            ids = np.array(self.tokenizer.encode(" ".join(part), add_special_tokens=False).ids, dtype="<u4")
+            ends = (4 * (np.flatnonzero(self.ends[ids]) + 1)).tolist()
+            if len(ends) != len(part):
+                found |= self._separately(part)
+                continue
+            ids = ids.tobytes()
+            found.update((w, ids[a:b]) for w, a, b in zip(part, [0, *ends], ends, strict=False))
+        return found
+
+    def _separately(self, words: list[str]) -> dict[str, bytes]:
         found = {}
-        for at in range(0, len(new), 10_000):
-            part = new[at : at + 10_000]
+        for at in range(0, len(words), JOINED_WORDS):
+            part = words[at : at + JOINED_WORDS]
             for word, encoding in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False), strict=True):
                 found[word] = np.array(encoding.ids, dtype="<u4").tobytes()
-        known.update((w, ids) for w, ids in found.items() if len(w) <= CACHED_LENGTH)
-        return b"".join([found[w] if w in found else known[w] for w in words])
+        return found
 
 
 def tokenize_pieces(docs: DataFrame, definition: str, end_id: int, capacity: int) -> DataFrame:
