@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from procura.session import checkpoint_root
+
 _PART_BITS = 33  # monotonically_increasing_id keeps the partition index above bit 33
 
 
@@ -27,8 +29,9 @@ def rank_rows(
     each partition numbers its rows locally, and the offset of a partition
     is the number of rows in the partitions before it. Offsets come from a
     table with one row per partition, so no task ever holds all rows. The
-    range exchange is shared by both branches of the plan, so the local
-    positions and the offsets see the same partitioning.
+    locally numbered rows are saved in the shared checkpoint folder first:
+    range boundaries are sampled, so positions and offsets must come from
+    one and the same run of the exchange.
     """
     if limit is not None:
         top = df.orderBy(*order).limit(int(limit))
@@ -36,16 +39,15 @@ def rank_rows(
 
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order)
-    rid = F.monotonically_increasing_id()
+    checkpoint_root(spark)
     tagged = (
-        ranged.sortWithinPartitions(*order)
-        .withColumn("_rid", rid)
+        df.repartitionByRange(n, *order)
+        .sortWithinPartitions(*order)
+        .withColumn("_rid", F.monotonically_increasing_id())
         .withColumn("_part", F.shiftright(F.col("_rid"), _PART_BITS))
+        .checkpoint()
     )
-    # Row counts per partition need no sort: count straight off the range
-    # exchange, which both branches share.
-    counts = ranged.groupBy(F.spark_partition_id().cast("bigint").alias("_part")).agg(F.count(F.lit(1)).alias("_rows"))
+    counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
     position = F.col("_offset") + F.col("_rid") - F.shiftleft(F.col("_part"), _PART_BITS) + 1

@@ -7,10 +7,12 @@ Checks return small report DataFrames; gates evaluate a check and raise
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from procura.operators.findings import describe_findings
 from procura.operators.quality import add_quality_flags
 from procura.schemas import DIMENSIONS, FLAG_COLUMNS, ORDER_COLUMNS
 
@@ -74,9 +76,8 @@ def dimension_key_conflicts(silver: DataFrame, dimensions: Mapping[str, Sequence
 
 def assert_unique_keys(conflicts: DataFrame) -> None:
     """Raise when a conflicts report (see :func:`key_conflicts`) has rows."""
-    found = conflicts.limit(20).collect()
-    if found:
-        listed = ", ".join(f"{r.dimension}[{r.key_value}] x{r.versions}" for r in found)
+    listed = describe_findings(conflicts, "key-conflicts", lambda r: f"{r.dimension}[{r.key_value}] x{r.versions}")
+    if listed:
         raise GateError(f"dimension keys carry conflicting attributes: {listed}")
 
 
@@ -149,24 +150,19 @@ def orphan_keys(fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFra
     """Non-null fact keys that no row of their dimension carries, with the
     number of fact rows per orphan value.
 
-    The fact is first reduced to one row per key value (pre-aggregated
-    map-side), then anti-joined with the dimension's distinct keys.
+    The four keys of a fact row become (dimension, key) rows, which are
+    counted in one aggregate and anti-joined once with all known keys.
     """
     keys = {"dim_supplier": "supplier_id", "dim_product": "product_id", "dim_warehouse": "warehouse_id", "dim_date": "date_id"}
-    parts = []
-    for name, key in keys.items():
-        if name not in dimensions:
-            continue
-        used = fact.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("fact_rows"))
-        known = dimensions[name].select(key).where(F.col(key).isNotNull()).distinct()
-        missing = used.join(known, key, "left_anti")
-        parts.append(
-            missing.select(F.lit(name).alias("dimension"), F.col(key).cast("string").alias("key_value"), "fact_rows")
-        )
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    keys = {name: key for name, key in keys.items() if name in dimensions}
+    pair = lambda name, key: F.struct(F.lit(name).alias("dimension"), F.col(key).cast("string").alias("key_value"))
+    used = (
+        fact.select(F.explode(F.array(*[pair(*x) for x in keys.items()])).alias("used")).select("used.*")
+        .where(F.col("key_value").isNotNull())
+        .groupBy("dimension", "key_value").agg(F.count(F.lit(1)).alias("fact_rows"))
+    )
+    known = [dimensions[name].select(pair(name, key).alias("known")).select("known.*") for name, key in keys.items()]
+    return used.join(reduce(DataFrame.unionByName, known), ["dimension", "key_value"], "left_anti")
 
 
 def upload_run_report(uploads: DataFrame, cleaned: DataFrame, literal: bool = False) -> DataFrame:

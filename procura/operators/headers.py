@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from procura.operators.findings import describe_findings
 from procura.functions.text import header_name, header_to_column_name
 from procura.schemas import ORDER_COLUMNS
 
@@ -65,13 +66,12 @@ def missing_required_columns(uploads: DataFrame, required: Sequence[str] = ORDER
     )
 
 
-def assert_uploads_complete(uploads: DataFrame, required: Sequence[str] = ORDER_COLUMNS, show: int = 20) -> None:
+def assert_uploads_complete(uploads: DataFrame, required: Sequence[str] = ORDER_COLUMNS) -> None:
     """Fail the load when any upload lacks a required column, naming files
-    and columns (the first ``show`` of them)."""
-    missing = missing_required_columns(uploads, required)
-    found = missing.orderBy("file_id", "missing_column").limit(show).collect()
-    if found:
-        listed = ", ".join(f"{r.file_name} (file {r.file_id}): {r.missing_column}" for r in found)
+    and columns; a long list is stored in full beside the message."""
+    missing = missing_required_columns(uploads, required).orderBy("file_id", "missing_column")
+    listed = describe_findings(missing, "missing-columns", lambda r: f"{r.file_name} (file {r.file_id}): {r.missing_column}")
+    if listed:
         raise MissingColumnsError(f"uploads lack required columns: {listed}")
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -40,20 +39,14 @@ def date_bounds(silver: DataFrame, columns: Sequence[str] = DATE_COLUMNS) -> Dat
     return silver.agg(midnight(F.min(lo)).alias("first_day"), midnight(F.max(hi)).alias("last_day"))
 
 
-def calendar(bounds: DataFrame, earliest: dt.date | None = None, latest: dt.date | None = None) -> DataFrame:
+def calendar(bounds: DataFrame) -> DataFrame:
     """One row per day from ``first_day`` to ``last_day`` inclusive, with the
     calendar attributes. The week is the ISO-8601 week paired with the
     calendar year (2024-12-30 is year 2024, week 1). Empty without bounds.
 
-    The day count follows the date range, not the data volume. ``earliest`` and
-    ``latest`` optionally clamp the range, so one mistyped year cannot
-    inflate the calendar by centuries.
+    The day count follows the date range, not the data volume.
     """
     lo, hi = F.to_date("first_day"), F.to_date("last_day")
-    if earliest is not None:
-        lo = F.greatest(lo, F.lit(earliest))
-    if latest is not None:
-        hi = F.least(hi, F.lit(latest))
     # One row per calendar year first, spread over the cluster, then the
     # days of each year: no single task generates a long range alone.
     years = bounds.select(
@@ -76,8 +69,8 @@ def calendar(bounds: DataFrame, earliest: dt.date | None = None, latest: dt.date
     )
 
 
-def dim_date(silver: DataFrame, earliest: dt.date | None = None, latest: dt.date | None = None) -> DataFrame:
-    return calendar(date_bounds(silver), earliest, latest)
+def dim_date(silver: DataFrame) -> DataFrame:
+    return calendar(date_bounds(silver))
 
 
 def fact_procurement(silver: DataFrame) -> DataFrame:

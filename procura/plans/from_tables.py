@@ -16,11 +16,12 @@ from procura.operators.headers import MissingColumnsError
 from procura.operators.quality import add_quality_flags
 from procura.plans import gold
 from procura.plans.refresh import full_refresh as run_full_refresh
-from procura.plans.silver import build_silver, write_silver
+from procura.plans.silver import build_silver, write_silver, write_silver_from_workbooks
 from procura.schemas import ALIAS_KINDS, DATE_COLUMNS, DEFAULTS, FLAG_COLUMNS, GOLD_TABLES, MEASURE_COLUMNS, TEXT_COLUMNS
 from procura.session import run_folder
-from procura.sources.layers import read_layer, write_layer
-from procura.sources.tables import read_inputs, read_upload_files, table_glob, table_path
+from procura.sources.layers import layer_path, path_exists, read_layer, write_layer
+from procura.sources.tables import read_inputs, read_name_aliases, read_upload_files, table_glob, table_path
+from procura.sources.workbooks import decode_workbooks
 from procura.streaming import uploads as streaming
 
 _KEY = ["file_id", "row_no"]
@@ -45,6 +46,25 @@ def _fact(spark: SparkSession, root: str) -> DataFrame:
     return model.fact_procurement(_silver(spark, root))
 
 
+def _workbooks(spark: SparkSession, root: str) -> DataFrame:
+    return decode_workbooks(spark.read.parquet(table_path(root, "workbooks")))
+
+
+# Workbooks ----------------------------------------------------------------
+
+
+def read_workbooks(spark: SparkSession, root: str) -> DataFrame:
+    """The order rows on the first tab of every landed workbook; a workbook that can't be decoded is one row with the reason."""
+    return _workbooks(spark, root)
+
+
+def silver_from_workbooks(spark: SparkSession, root: str) -> DataFrame:
+    """Silver from the rows of all landed workbooks that can be decoded."""
+    out = run_folder(spark, "silver-workbooks")
+    write_silver_from_workbooks(_workbooks(spark, root), read_name_aliases(spark, table_path(root, "name_aliases")), out)
+    return read_layer(spark, out, "silver")
+
+
 # Uploads and headers ------------------------------------------------------
 
 
@@ -381,36 +401,32 @@ def full_refresh(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _snapshot_stream(spark: SparkSession, root: str, label: str, gold_refresh: bool):
-    raw, aliases = read_inputs(spark, root)
     out = run_folder(spark, label)
-    outcomes: dict[int, str | None] = {}
     query = streaming.start_silver_snapshots(
         spark,
         table_glob(root, "upload_files"),
-        raw,
-        aliases,
+        lambda: read_inputs(spark, root)[0],
+        lambda: read_inputs(spark, root)[1],
         out,
         f"{out}/_checkpoints/snapshots",
         gold=gold_refresh,
-        on_batch=outcomes.__setitem__,
     )
     query.awaitTermination()
-    return out, outcomes
+    return out
 
 
 def stream_silver_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Silver after streaming every upload, each replacing Silver with its
     own rows: the Silver of the latest upload."""
-    out, _ = _snapshot_stream(spark, root, "silver-snapshots", gold_refresh=False)
+    out = _snapshot_stream(spark, root, "silver-snapshots", gold_refresh=False)
     return read_layer(spark, out, "silver")
 
 
 def stream_gold_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Row counts of the nine Gold tables after the upload stream, rebuilt
-    after every Silver snapshot; no rows when the last refresh was stopped
-    by a gate."""
-    out, outcomes = _snapshot_stream(spark, root, "gold-refresh", gold_refresh=True)
-    if not outcomes or outcomes[max(outcomes)] != "published":
+    after every Silver snapshot that passes the gates; no rows when none did."""
+    out = _snapshot_stream(spark, root, "gold-refresh", gold_refresh=True)
+    if not path_exists(spark, layer_path(out, "fact_procurement")):
         return spark.createDataFrame([], _REPORT_SCHEMA)
     counts = {name: read_layer(spark, out, name).count() for name in GOLD_TABLES}
     return _report(spark, counts, GOLD_TABLES)

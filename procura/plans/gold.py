@@ -129,6 +129,10 @@ def gold_aggregations_job(spark: SparkSession, root: str) -> GoldReport:
     """Read the fact, check its columns, write the four aggregates."""
     fact = read_layer(spark, root, "fact_procurement")
     assert_columns(fact, FACT_COLUMNS, "the fact")
-    report = GoldReport({"fact_procurement": fact.count()})
-    report.row_counts.update(publish_aggregates(fact, root))
+    fact = fact.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        report = GoldReport({"fact_procurement": fact.count()})
+        report.row_counts.update(publish_aggregates(fact, root))
+    finally:
+        fact.unpersist()
     return report

@@ -79,3 +79,19 @@ def write_silver(
     path = layer_path(root, "silver")
     silver.observe(after, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
     return SilverRun(batch_id, int(before.get["rows"]), int(after.get["rows"]), path)
+
+
+def write_silver_from_workbooks(decoded: DataFrame, aliases: DataFrame, root: str, literal: bool = False) -> SilverRun:
+    """Replace Silver with the rows of decoded workbooks.
+
+    Workbooks that could not be decoded add no rows; they are listed with
+    the reason in the ``unreadable_workbooks`` table under ``root``. The
+    decoded rows are stored first, so each workbook is decoded once.
+    """
+    stored = f"{root.rstrip('/')}/decoded_workbooks"
+    decoded.write.mode("overwrite").parquet(stored)
+    rows = decoded.sparkSession.read.schema(decoded.schema).parquet(stored)
+    rows.where(F.col("error").isNotNull()).select("file_id", "file_name", "error").write.mode("overwrite").parquet(
+        f"{root.rstrip('/')}/unreadable_workbooks"
+    )
+    return write_silver(rows.where(F.col("error").isNull()), aliases, root, literal=literal)

@@ -114,11 +114,12 @@ def _cells(archive: zipfile.ZipFile, sheet: str) -> Iterator[tuple[int, dict[int
     strings = _shared_strings(archive)
     date_styles = _date_styles(archive)
     epoch = _epoch(archive)
+    row_no = 0
     with archive.open(sheet) as stream:
         for _, element in ElementTree.iterparse(stream):
             if element.tag != f"{{{_NS['m']}}}row":
                 continue
-            row_no = int(element.get("r"))
+            row_no = int(element.get("r") or row_no + 1)
             values: dict[int, str] = {}
             for position, cell in enumerate(element.findall("m:c", _NS)):
                 ref = cell.get("r")
@@ -134,8 +135,8 @@ def _cells(archive: zipfile.ZipFile, sheet: str) -> Iterator[tuple[int, dict[int
                 elif kind == "b":
                     text = "True" if raw.text == "1" else "False"
                 elif kind == "n" and int(cell.get("s", "0")) in date_styles:
-                    stamp = epoch + dt.timedelta(days=float(raw.text))
-                    text = stamp.replace(microsecond=0).isoformat(sep=" ")
+                    stamp = epoch + dt.timedelta(seconds=round(float(raw.text) * 86400))
+                    text = stamp.isoformat(sep=" ")
                 elif kind == "n":
                     text = _render_number(raw.text)
                 else:
@@ -145,30 +146,32 @@ def _cells(archive: zipfile.ZipFile, sheet: str) -> Iterator[tuple[int, dict[int
             yield row_no, values
 
 
-def decode_workbook(path: str, content: bytes, columns: Sequence[str] = ORDER_COLUMNS) -> Iterator[tuple]:
+def decode_workbook(path: str, content: bytes, columns: Sequence[str] = ORDER_COLUMNS) -> list[tuple]:
     """Rows of the first sheet as (path, row_no, *columns, error).
 
     Header cells are normalised; a column absent from the header is null in
     every row; when two header cells normalise to the same name the first
-    one is used. Missing-value markers become null. An unreadable file
-    yields one row carrying the error text.
+    one is used. Missing-value markers become null. A file that
+    breaks anywhere gives one row with the error text and no data rows.
     """
     try:
         archive = zipfile.ZipFile(io.BytesIO(content))
         rows = _cells(archive, _first_sheet_path(archive))
         header = next(rows, None)
         if header is None:
-            return
+            return []
         positions: dict[str, int] = {}
         for col, text in sorted(header[1].items()):
             positions.setdefault(header_name(text), col)
         wanted = [positions.get(c) for c in columns]
+        decoded = []
         for row_no, values in rows:
             cells = [None if p is None else values.get(p) for p in wanted]
-            cells = [None if v is None or v.strip() in MISSING_MARKERS else v for v in cells]
-            yield (path, row_no, *cells, None)
-    except (zipfile.BadZipFile, KeyError, ElementTree.ParseError, StopIteration, ValueError) as failure:
-        yield (path, None, *([None] * len(columns)), f"{type(failure).__name__}: {failure}")
+            cells = [None if v is None or v in MISSING_MARKERS else v for v in cells]
+            decoded.append((path, row_no, *cells, None))
+        return decoded
+    except Exception as failure:  # whatever a damaged file does to the decoder, it is that file's report
+        return [(path, None, *([None] * len(columns)), f"{type(failure).__name__}: {failure}")]
 
 
 def _arrow_schema(columns: Sequence[str]) -> pa.Schema:
@@ -241,3 +244,14 @@ def read_workbooks(
     columns = [f.name for f in _cell_fields(schema)]
     files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).option("recursiveFileLookup", "true").load(path)
     return type_cells(decode_landed(files, columns), schema)
+
+
+def decode_workbooks(workbooks: DataFrame, schema: T.StructType = RAW_ORDER_SCHEMA) -> DataFrame:
+    """Decode a table of workbooks (file_id, file_name, content): the file,
+    its sheet row number, the cells named by ``schema``, typed as declared,
+    and ``error`` for a workbook that can't be decoded."""
+    columns = [f.name for f in _cell_fields(schema)]
+    # File names may repeat, so the id stands in for the path while decoding.
+    files = workbooks.select(F.col("file_id").cast("string").alias("path"), "content")
+    typed = type_cells(decode_landed(files, columns), schema).withColumn("file_id", F.col("path").cast("bigint")).drop("path")
+    return typed.join(workbooks.select("file_id", "file_name"), "file_id")

@@ -5,10 +5,10 @@ Two ways to keep Silver current as uploads land:
 * **Snapshots** (:func:`start_silver_snapshots`): every upload replaces
   Silver with the Silver of that upload alone, and optionally republishes
   Gold right after, as an upload-triggered job would. The stream reads the
-  upload list; each micro-batch rebuilds Silver from the purchase-order
-  rows of the latest upload it carries (a pushed-down filter on
-  ``file_id``) and records which upload Silver now holds, so a replayed or
-  late batch never moves Silver back to an older upload.
+  upload list; each micro-batch builds the Silver of every upload it
+  carries, each from its own purchase-order rows, and the latest becomes
+  the current Silver. Which upload Silver and Gold hold is recorded, so a
+  replayed or late batch never moves them back to an older upload.
 * **Incremental** (:func:`start_silver_incremental`): purchase-order rows
   stream in, are cleaned, and are appended unless an equal cleaned record
   was seen before in any earlier micro-batch. Deduplication uses Spark's
@@ -24,19 +24,21 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from procura.functions.ranking import rank_rows
 from procura.operators.checks import GateError
-from procura.operators.cleaning import clean_purchase_orders
+from procura.operators.cleaning import clean_purchase_orders, deduplicate
 from procura.operators.enrich import add_lineage
 from procura.operators.headers import MissingColumnsError
+from procura.plans.gold import check_dimensions, check_fact_inputs
 from procura.plans.refresh import publish_gold
-from procura.plans.silver import build_silver, enrich_records
-from procura.schemas import ORDER_COLUMNS, RAW_ORDER_SCHEMA, SILVER_COLUMNS, UPLOAD_SCHEMA
+from procura.plans.silver import enrich_records
+from procura.schemas import DIMENSIONS, ORDER_COLUMNS, RAW_ORDER_SCHEMA, SILVER_COLUMNS, UPLOAD_SCHEMA
 from procura.sources.layers import layer_path, path_exists
 
 APPLIED_SCHEMA = "file_id bigint, uploaded_at timestamp_ntz, epoch bigint"
@@ -47,14 +49,77 @@ def _state_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/_stream_state/{name}"
 
 
-def _read_applied(spark: SparkSession, root: str):
-    """The upload Silver currently holds, or None."""
-    path = _state_path(root, "applied")
+def _read_state(spark: SparkSession, root: str, name: str):
+    """The upload that ``name`` ("applied": Silver, "published": Gold) holds, or None."""
+    path = _state_path(root, name)
     if not path_exists(spark, path):
         return None
     return spark.read.schema(APPLIED_SCHEMA).parquet(path).first()
 
 
+def _write_state(spark: SparkSession, root: str, name: str, upload: Row, epoch: int) -> None:
+    spark.createDataFrame([(upload.file_id, upload.uploaded_at, epoch)], APPLIED_SCHEMA).write.mode(
+        "overwrite"
+    ).parquet(_state_path(root, name))
+
+
+def _later(upload: Row, held: Row | None) -> bool:
+    return held is None or (upload.uploaded_at, upload.file_id) >= (held.uploaded_at, held.file_id)
+
+
+def _latest(uploads: DataFrame) -> Row | None:
+    return uploads.select(
+        F.max_by(F.struct("file_id", "uploaded_at"), F.struct("uploaded_at", "file_id")).alias("u")
+    ).first()["u"]
+
+
+def write_snapshots(
+    uploads: DataFrame, orders: DataFrame, aliases: DataFrame, path: str, literal: bool = False
+) -> DataFrame:
+    """Build the Silver of every upload in ``uploads`` from its own rows, in
+    one job, and write it to ``path`` with one folder per upload; returns the
+    stored rows, with their ``file_id``."""
+    rows = orders.join(uploads.select("file_id").distinct(), "file_id", "left_semi")
+    records = deduplicate(clean_purchase_orders(rows, aliases, literal=literal), ["file_id", *ORDER_COLUMNS])
+    processed_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    silver = add_lineage(enrich_records(records, literal), "upload", processed_at).withColumn(
+        "etl_batch_id", F.concat(F.lit("upload-"), F.col("file_id").cast("string"))
+    )
+    silver = silver.select(*SILVER_COLUMNS, "file_id")
+    silver.write.mode("overwrite").partitionBy("file_id").parquet(path)
+    return silver.sparkSession.read.schema(silver.schema).parquet(path)
+
+
+def failing_uploads(snapshots: DataFrame) -> DataFrame:
+    """The ``file_id`` of every upload whose own Silver fails a Gold gate: a
+    null dimension key, or an id with conflicting attributes."""
+    keys = [columns[0] for columns in DIMENSIONS.values()]
+    failing = snapshots.where(reduce(Column.__or__, [F.col(k).isNull() for k in keys])).select("file_id")
+    for key, *attributes in DIMENSIONS.values():
+        versions = snapshots.select("file_id", key, *attributes).distinct().groupBy("file_id", key).count()
+        failing = failing.unionByName(versions.where("count > 1").select("file_id"))
+    return failing.distinct()
+
+
+def _publish_latest(
+    spark: SparkSession, root: str, uploads: DataFrame, snapshots: DataFrame, latest: Row, epoch: int
+) -> str | None:
+    """Publish Gold from the latest upload that passes the gates, unless Gold is newer already."""
+    passing = _latest(uploads.join(failing_uploads(snapshots), "file_id", "left_anti"))
+    silver_of = lambda upload: snapshots.where(F.col("file_id") == F.lit(upload.file_id)).select(*SILVER_COLUMNS)
+    if passing is not None and _later(passing, _read_state(spark, root, "published")):
+        publish_gold(spark, root, silver=silver_of(passing))
+        _write_state(spark, root, "published", passing, epoch)
+    if passing is not None and passing.file_id == latest.file_id:
+        return "published"
+    try:
+        check_fact_inputs(silver_of(latest))
+        check_dimensions(silver_of(latest))
+    except (GateError, MissingColumnsError) as failure:
+        return f"gate failed: {failure}"
+    return None
+
+
 def snapshot_batch(
     spark: SparkSession,
     uploads: DataFrame,
@@ -66,14 +131,13 @@ def snapshot_batch(
     literal: bool = False,
 ) -> str | None:
     """Handle one micro-batch of uploads; returns the outcome of the Gold
-    refresh ("published", "gate failed: ...") or None without Gold."""
-    latest = uploads.select(
-        F.max_by(F.struct("file_id", "uploaded_at"), F.struct("uploaded_at", "file_id")).alias("u")
-    ).first()["u"]
+    refresh for its latest upload ("published", "gate failed: ...") or None
+    without Gold. Every upload gets its own Silver snapshot; the latest one
+    becomes the current Silver."""
+    latest = _latest(uploads)
     if latest is None:
         return None
-    applied = _read_applied(spark, root)
-    newer = applied is None or (latest.uploaded_at, latest.file_id) >= (applied.uploaded_at, applied.file_id)
+    newer = _later(latest, _read_state(spark, root, "applied"))
 
     arrivals = rank_rows(uploads, [F.col("uploaded_at").asc(), F.col("file_id").asc()], "arrival")
     log = arrivals.select(
@@ -85,31 +149,20 @@ def snapshot_batch(
         ((F.col("file_id") == latest.file_id) & F.lit(newer)).alias("applied"),
     )
     log.write.mode("overwrite").parquet(f"{_state_path(root, 'uploads')}/epoch={epoch}")
-    if not newer:
-        return None
 
-    rows = orders.where(F.col("file_id") == F.lit(latest.file_id))
-    batch_id = f"upload-{latest.file_id}"
-    processed_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    silver = build_silver(rows, aliases, literal=literal, batch_id=batch_id, processed_at=processed_at)
-    silver.write.mode("overwrite").parquet(layer_path(root, "silver"))
-    spark.createDataFrame([(latest.file_id, latest.uploaded_at, epoch)], APPLIED_SCHEMA).write.mode(
-        "overwrite"
-    ).parquet(_state_path(root, "applied"))
-    if not gold:
-        return None
-    try:
-        publish_gold(spark, root)
-    except (GateError, MissingColumnsError) as failure:
-        return f"gate failed: {failure}"
-    return "published"
+    snapshots = write_snapshots(uploads, orders, aliases, f"{_state_path(root, 'snapshots')}/epoch={epoch}", literal)
+    if newer:
+        current = snapshots.where(F.col("file_id") == F.lit(latest.file_id)).select(*SILVER_COLUMNS)
+        current.write.mode("overwrite").parquet(layer_path(root, "silver"))
+        _write_state(spark, root, "applied", latest, epoch)
+    return _publish_latest(spark, root, uploads, snapshots, latest, epoch) if gold else None
 
 
 def start_silver_snapshots(
     spark: SparkSession,
     uploads_source: str,
-    orders: DataFrame,
-    aliases: DataFrame,
+    orders: DataFrame | Callable[[], DataFrame],
+    aliases: DataFrame | Callable[[], DataFrame],
     root: str,
     checkpoint: str,
     gold: bool = False,
@@ -120,8 +173,10 @@ def start_silver_snapshots(
 ) -> StreamingQuery:
     """Stream the upload list from ``uploads_source`` (a folder or glob of
     Parquet files) and rebuild Silver, and with ``gold`` the nine Gold
-    tables, after each micro-batch. ``orders`` is the purchase-order table
-    (read as a batch source and filtered per upload). Progress is kept in
+    tables, after each micro-batch. ``orders`` is the purchase-order table.
+    A DataFrame keeps the file list it was made with, so a stream that runs
+    on while order files land takes a function instead, called for each
+    micro-batch; the same goes for ``aliases``. Progress is kept in
     ``checkpoint``; a restart resumes after the last finished batch."""
     reader = spark.readStream.schema(UPLOAD_SCHEMA)
     if files_per_trigger:
@@ -129,7 +184,8 @@ def start_silver_snapshots(
     stream = reader.parquet(uploads_source)
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        outcome = snapshot_batch(batch.sparkSession, batch, epoch, orders, aliases, root, gold, literal)
+        now = [x() if callable(x) else x for x in (orders, aliases)]
+        outcome = snapshot_batch(batch.sparkSession, batch, epoch, *now, root, gold, literal)
         if on_batch:
             on_batch(epoch, outcome)
 

@@ -47,12 +47,12 @@ def test_rank_with_limit(spark):
     assert got == expected
 
 
-def test_rank_plan_shares_the_range_exchange(spark):
-    df = spark.range(1000).withColumn("m", F.col("id") % 17)
-    ranked = rank_rows(df, [F.col("m").desc(), F.col("id").asc()], partitions=8)
-    ranked.collect()
-    plan = ranked._jdf.queryExecution().executedPlan().toString()
-    assert "ReusedExchange" in plan or plan.count("rangepartitioning") == 1
+def test_ranks_of_many_groups_with_a_column_outside_the_order(spark):
+    df = spark.range(20_000).selectExpr("id % 97 as m", "id", "concat('name ', id) as name").repartition(7)
+    ranked = rank_rows(df, [F.col("m").desc(), F.col("id").asc()], partitions=8).collect()
+    ranked.sort(key=lambda r: r.rank)
+    assert [r.rank for r in ranked] == list(range(1, 20_001))
+    assert [(r.m, r.id, r.name) for r in ranked] == sorted(((i % 97, i, f"name {i}") for i in range(20_000)), key=lambda r: (-r[0], r[1]))
 
 
 def test_rank_ignores_shuffle_partitions(spark):

@@ -238,11 +238,20 @@ def test_silver_requires_all_columns(spark, alias_df):
         build_silver(raw, alias_df)
 
 
-def test_calendar_bounds_clamp_outliers(spark):
+def test_calendar_covers_every_day_between_the_bounds(spark):
     bounds = spark.createDataFrame([(D(1900, 1, 1), D(2024, 1, 3))], "first_day timestamp_ntz, last_day timestamp_ntz")
-    days = model.calendar(bounds, earliest=dt.date(2024, 1, 1))
-    assert sorted(r.date_id for r in days.collect()) == [20240101, 20240102, 20240103]
-    assert model.calendar(bounds, earliest=dt.date(2025, 1, 1)).count() == 0
+    days = [r.date_id for r in model.calendar(bounds).select("date_id").collect()]
+    assert len(days) == len(set(days)) == (dt.date(2024, 1, 3) - dt.date(1900, 1, 1)).days + 1
+
+
+def test_gate_counts_and_stores_all_findings(spark):
+    from procura.operators.checks import GateError, assert_unique_keys
+
+    conflicts = spark.range(33).selectExpr("'dim_supplier' as dimension", "cast(id as string) as key_value", "2L as versions")
+    with pytest.raises(GateError, match="33 in all") as failure:
+        assert_unique_keys(conflicts)
+    path = str(failure.value).rpartition("listed in ")[2].rstrip(")")
+    assert spark.read.parquet(path).count() == 33
 
 
 def test_uploads_gate_names_file_and_column(spark):

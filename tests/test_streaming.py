@@ -148,3 +148,57 @@ def test_failed_gate_keeps_previous_gold(spark, workdir):
             assert list(outcomes.values())[0].startswith("gate failed")
             assert _gold_files(out) == published
             assert {r.order_id for r in read_layer(spark, out, "silver").collect()} == {"B", "C"}
+
+
+def _upload(spark, file_id: int):
+    import datetime as dt
+
+    from procura.schemas import UPLOAD_SCHEMA
+
+    row = (file_id, f"po_{file_id}.xlsx", dt.datetime(2024, 1, file_id), 100, ["Orders"], ["order_id"])
+    return spark.createDataFrame([row], UPLOAD_SCHEMA)
+
+
+def test_every_upload_of_a_micro_batch_is_built_and_gold_keeps_the_last_good_one(spark, workdir):
+    from tests.rows import DEFAULT_ALIASES, aliases, raw_orders
+
+    # Made-up uploads in one micro-batch: in the last one a supplier carries two countries.
+    orders = raw_orders(
+        spark,
+        {"file_id": 1, "order_id": "A"},
+        {"file_id": 2, "order_id": "B"},
+        {"file_id": 3, "order_id": "C", "supplier_country": "India"},
+        {"file_id": 3, "order_id": "D", "supplier_country": "IN"},
+    )
+    uploads = _upload(spark, 1).union(_upload(spark, 2)).union(_upload(spark, 3))
+    out = f"{workdir}/out"
+    outcome = streaming.snapshot_batch(spark, uploads, 0, orders, aliases(spark, *DEFAULT_ALIASES), out, gold=True)
+    assert outcome.startswith("gate failed")
+    built = spark.read.parquet(f"{out}/_stream_state/snapshots/epoch=0").select("file_id", "order_id").collect()
+    assert {tuple(r) for r in built} == {(1, "A"), (2, "B"), (3, "C"), (3, "D")}
+    assert {r.order_id for r in read_layer(spark, out, "silver").collect()} == {"C", "D"}
+    assert {r.order_id for r in read_layer(spark, out, "fact_procurement").collect()} == {"B"}
+
+
+def test_snapshots_see_order_rows_that_land_later(spark, workdir):
+    from tests.rows import DEFAULT_ALIASES, aliases, raw_orders
+
+    landing, orders, out = f"{workdir}/landing", f"{workdir}/orders", f"{workdir}/out"
+    raw_orders(spark, {"file_id": 1, "order_id": "A"}).write.parquet(orders)
+    query = streaming.start_silver_snapshots(
+        spark, _landed(spark, landing, 1), lambda: spark.read.parquet(orders), aliases(spark, *DEFAULT_ALIASES), out,
+        f"{workdir}/checkpoint", available_now=False,
+    )
+    try:
+        query.processAllAvailable()
+        raw_orders(spark, {"file_id": 2, "order_id": "B"}).write.mode("append").parquet(orders)
+        _landed(spark, landing, 2)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert [r.order_id for r in read_layer(spark, out, "silver").collect()] == ["B"]
+
+
+def _landed(spark, landing: str, file_id: int) -> str:
+    _land(_upload(spark, file_id).toArrow(), landing, f"uploads-{file_id}.parquet")
+    return landing
