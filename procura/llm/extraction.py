@@ -80,13 +80,15 @@ def page_blocks(page: str) -> list[tuple[str, bool, bool, str]]:
         if not name:
             continue
         labels = tag[3]
-        words, role = set(), ""
+        words, role, label = set(), "", ""
         if labels and not tag[1] and "=" in labels:
             for kind, *values in _LABEL.findall(labels):
                 if kind.lower() == "role":
                     role = "".join(values).strip().lower()
                 else:
-                    words.update(_WORD.findall("".join(values).lower()))
+                    named = "".join(values).lower()
+                    label += "." + ".".join(named.split())
+                    words.update(_WORD.findall(named))
         if name in INLINE and not words & NOISE:
             if not (tag[1] and any(x[0] == name for x in stack)):
                 continue
@@ -114,7 +116,7 @@ def page_blocks(page: str) -> list[tuple[str, bool, bool, str]]:
             noise or name in ASIDE or role in ROLES or bool(words & NOISE)
             or (not article and (name == "header" or bool(words & PAGE_HEAD)))
         )
-        stack.append((name, f"{path}/{name}" + "".join(f".{w}" for w in sorted(words)), article, noise))
+        stack.append((name, f"{path}/{name}{label}", article, noise))
     if at < len(page):
         parts.append(page[at:])
     flush()

@@ -144,12 +144,14 @@ def shortest_pack_first(histogram: dict[int, int], capacity: int) -> np.ndarray:
     """Rows (length, first rank, first sequence, offset): where pieces of each length go.
 
     Packs with the same free room are kept as groups (first sequence,
-    count). Each length opens or splits at most one group, so there are
-    never more than two groups per length, however many pieces there are.
+    count), so the work depends on the lengths, not on the number of pieces.
+    New packs are opened only for tokens that the open ones can't hold.
     """
     groups: dict[int, list[tuple[int, int]]] = {}
     free: list[int] = []  # keys of groups, ascending
     placed, sequences = [], 0
+    waiting = sum(length * count for length, count in histogram.items())
+    room_left = 0
 
     def put(room: int, first: int, count: int) -> None:
         if room not in groups:
@@ -164,9 +166,13 @@ def shortest_pack_first(histogram: dict[int, int], capacity: int) -> np.ndarray:
                 room = free[-1]
                 first, count = groups[room].pop()
             else:
-                room, first, count = capacity, sequences, left
-                sequences += left
+                count = min(left, max(1, -(-(waiting - room_left) // capacity)))
+                room, first = capacity, sequences
+                sequences += count
+                room_left += count * capacity
             used = min(left, count)
+            waiting -= used * length
+            room_left -= used * length
             placed.append((length, rank, first, capacity - room))
             moved.append((room - length, first, used))
             if used < count:
