@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from procura.llm.frames import pieces, store
 
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 700_000
 CACHED_LENGTH = 64
 JOINED_WORDS = 500
 # Marks that end a run of letters and form a token run of their own; the apostrophe may join letters, so it is not here.
