@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from procura.llm.frames import store
+
 BUCKET_BYTES = 32 << 20
 
 
@@ -64,4 +66,5 @@ def read_shards(spark: SparkSession, path: str) -> DataFrame:
     bases = rows.groupBy("shard", "bucket").agg(F.count("*").alias("n")).select(
         "shard", "bucket", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("base")
     )
-    return rows.join(bases, ["shard", "bucket"]).select("id", "text", "shard", (F.col("base") + F.col("place")).alias("slot"))
+    # Stored, so that the planner knows it is small and does not shuffle the texts for it.
+    return rows.join(store(bases, "shard-bases"), ["shard", "bucket"]).select("id", "text", "shard", (F.col("base") + F.col("place")).alias("slot"))
