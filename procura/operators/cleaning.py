@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from procura.functions.dates import to_timestamp_ntz
-from procura.functions.lookup import DEFAULT_BROADCAST_ROWS, fits
 from procura.functions.text import standardize, strip_whitespace
 from procura.schemas import ALIAS_KINDS, DATE_COLUMNS, DEFAULTS, ORDER_COLUMNS, TEXT_COLUMNS
 
@@ -54,22 +53,14 @@ def alias_lookup(aliases: DataFrame, literal: bool = False) -> DataFrame:
     return grouped.where(F.col("canonical") == F.col("_other")).drop("_other")
 
 
-def apply_aliases(
-    df: DataFrame,
-    lookup: DataFrame,
-    columns: Mapping[str, str] = ALIAS_KINDS,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-    small: bool | None = None,
-) -> DataFrame:
+def apply_aliases(df: DataFrame, lookup: DataFrame, columns: Mapping[str, str] = ALIAS_KINDS) -> DataFrame:
     """Replace each value of ``columns`` that matches an alias of its kind
     with the alias's canonical name; other values pass through.
 
-    When the lookup is known to fit ``max_broadcast_rows`` (``small``, or
-    counted here when not given) each kind is broadcast, so the large side
-    is never shuffled; otherwise the joins are left to the planner.
+    Each kind is a join of its own, and Spark broadcasts it if its size in
+    bytes is within ``spark.sql.autoBroadcastJoinThreshold``; a long list of
+    one kind does not change how the others are joined.
     """
-    if small is None:
-        small = fits(lookup, max_broadcast_rows)
     out = df
     for column, kind in columns.items():
         if column not in out.columns:
@@ -78,7 +69,6 @@ def apply_aliases(
         side = lookup.where(F.col("kind") == kind).select(
             F.col("alias_key").alias(key), F.col("canonical").alias(value)
         )
-        side = F.broadcast(side) if small else side
         out = (
             out.join(side, out[column] == side[key], "left")
             .withColumn(column, F.coalesce(F.col(value), F.col(column)))
@@ -96,8 +86,7 @@ def canonicalize_names(
     """Standardise ``columns`` and replace alias spellings by their canonical
     names from ``aliases`` (kind, alias, canonical)."""
     standardized = standardize_text(df, list(columns), literal=literal)
-    small = fits(aliases, DEFAULT_BROADCAST_ROWS)
-    return apply_aliases(standardized, alias_lookup(aliases, literal), columns, small=small)
+    return apply_aliases(standardized, alias_lookup(aliases, literal), columns)
 
 
 def parse_dates(df: DataFrame, columns: Sequence[str] = DATE_COLUMNS) -> DataFrame:
@@ -120,10 +109,7 @@ def clean_purchase_orders(raw: DataFrame, aliases: DataFrame, literal: bool = Fa
     that order. No row is dropped; extra columns (such as ``file_id`` and
     ``row_no``) pass through."""
     text = standardize_text(raw, TEXT_COLUMNS, literal=literal)
-    # The lookup has at most one row per alias entry, so counting the raw
-    # list bounds it without running the lookup's aggregation.
-    small = fits(aliases, DEFAULT_BROADCAST_ROWS)
-    named = apply_aliases(text, alias_lookup(aliases, literal), ALIAS_KINDS, small=small)
+    named = apply_aliases(text, alias_lookup(aliases, literal))
     return fill_defaults(parse_dates(named))
 
 

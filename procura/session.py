@@ -18,11 +18,6 @@ RECOMMENDED_CONF = {
     # by the JVM; let such stages fall back to interpreted expressions,
     # which is faster for the wide text-cleaning projection.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # The incremental Silver keeps every distinct record in streaming state;
-    # RocksDB keeps that state off the JVM heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
 }
 
 

@@ -11,9 +11,9 @@ Two ways to keep Silver current as uploads land:
   replayed or late batch never moves them back to an older upload.
 * **Incremental** (:func:`start_silver_incremental`): purchase-order rows
   stream in, are cleaned, and are appended unless an equal cleaned record
-  was seen before in any earlier micro-batch. Deduplication uses Spark's
-  streaming state store keyed by the full record, so state is spread over
-  the shuffle partitions and survives restarts through the checkpoint.
+  was stored by any earlier micro-batch. The stored table itself is what
+  new records are compared with, month by month of their order date, so no
+  streaming state grows with the data.
 
 Both write through ``foreachBatch`` into folders named after the
 micro-batch, so a replay after a failure rewrites the same output instead
@@ -37,8 +37,8 @@ from procura.operators.enrich import add_lineage
 from procura.operators.headers import MissingColumnsError
 from procura.plans.gold import check_dimensions, check_fact_inputs
 from procura.plans.refresh import publish_gold
-from procura.plans.silver import enrich_records
-from procura.schemas import DIMENSIONS, ORDER_COLUMNS, RAW_ORDER_SCHEMA, SILVER_COLUMNS, UPLOAD_SCHEMA
+from procura.plans.silver import build_silver, enrich_records
+from procura.schemas import ALIAS_SCHEMA, DIMENSIONS, ORDER_COLUMNS, RAW_ORDER_SCHEMA, SILVER_COLUMNS, UPLOAD_SCHEMA
 from procura.sources.layers import layer_path, path_exists
 
 APPLIED_SCHEMA = "file_id bigint, uploaded_at timestamp_ntz, epoch bigint"
@@ -224,30 +224,56 @@ def start_silver_incremental(
     tasks (default: the session's parallelism) before the row-by-row
     cleaning; without it the source's own splits are kept.
 
-    Records equal in all 25 cleaned columns are dropped against every
-    earlier micro-batch through the streaming deduplication state (no
-    watermark: late uploads of old orders are still compared with all
-    earlier records). Flags and measures are computed only on new records.
+    Late uploads of old orders are compared with all earlier records too.
     """
     reader = spark.readStream.schema(RAW_ORDER_SCHEMA)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    raw = reader.parquet(orders_source)
-    if spread:
-        raw = raw.repartition(spread_partitions or spark.sparkContext.defaultParallelism)
-    records = clean_purchase_orders(raw, aliases, literal=literal).select(*ORDER_COLUMNS).dropDuplicates(ORDER_COLUMNS)
-    target = incremental_path(root)
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        processed_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        enriched = add_lineage(enrich_records(batch, literal), f"microbatch-{epoch}", processed_at)
-        enriched.select(*SILVER_COLUMNS).write.mode("overwrite").parquet(f"{target}/epoch={epoch}")
+        if spread:
+            batch = batch.repartition(spread_partitions or spark.sparkContext.defaultParallelism)
+        append_new_records(batch, aliases, root, epoch, literal)
 
-    writer = records.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    writer = reader.parquet(orders_source).writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
+def append_new_records(raw: DataFrame, aliases: DataFrame, root: str, epoch: int, literal: bool = False) -> None:
+    """Clean the rows of micro-batch ``epoch`` and store the records that no
+    earlier micro-batch stored; a replay rewrites the same folder.
+
+    Copies collapse before the shuffle. Equal records have the same order
+    month, so only those months of the stored table are read.
+    """
+    spark, target = raw.sparkSession, incremental_path(root)
+    # Months since year 0; records without an order date share month -1.
+    month = F.coalesce(F.year("order_date") * 12 + F.month("order_date"), F.lit(-1))
+    records = deduplicate(clean_purchase_orders(raw, aliases, literal=literal)).withColumn("order_month", month).persist()
+    try:
+        new = records
+        if epoch and path_exists(spark, target):
+            months = [r.order_month for r in records.select("order_month").distinct().collect()]
+            stored = _stored_batches(spark, root).where((F.col("epoch") < epoch) & F.col("order_month").isin(months))
+            record = F.struct(*ORDER_COLUMNS)
+            stored = stored.select(F.xxhash64(*ORDER_COLUMNS).alias("stored_hash"), record.alias("stored"))
+            new = records.join(stored, (F.xxhash64(*ORDER_COLUMNS) == F.col("stored_hash")) & (record == F.col("stored")), "left_anti")
+        processed_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        silver = add_lineage(enrich_records(new, literal), f"microbatch-{epoch}", processed_at)
+        silver.select(*SILVER_COLUMNS, "order_month").hint("rebalance", "order_month").write.mode("overwrite").partitionBy(
+            "order_month"
+        ).parquet(f"{target}/epoch={epoch}")
+    finally:
+        records.unpersist()
+
+
+def _stored_batches(spark: SparkSession, root: str) -> DataFrame:
+    """Silver rows with their ``epoch`` and ``order_month``, also when no micro-batch had any record."""
+    schema = build_silver(spark.createDataFrame([], RAW_ORDER_SCHEMA), spark.createDataFrame([], ALIAS_SCHEMA)).schema
+    return spark.read.schema(schema.add("epoch", "long").add("order_month", "integer")).parquet(incremental_path(root))
+
+
 def read_incremental_silver(spark: SparkSession, root: str) -> DataFrame:
     """The incremental Silver: every micro-batch's new records."""
-    return spark.read.parquet(incremental_path(root)).select(*SILVER_COLUMNS)
+    return _stored_batches(spark, root).select(*SILVER_COLUMNS)

@@ -61,6 +61,25 @@ def test_incremental_silver_equals_batch_and_survives_restart(spark, small_dir,
     assert same_rows(_rows(final), _rows(batch))
 
 
+def test_incremental_batches_compare_nulls_replay_and_may_be_empty(spark, workdir):
+    from tests.rows import DEFAULT_ALIASES, aliases, raw_orders
+
+    # Made-up rows: B lacks most dates, C repeats A's values in another spelling.
+    known = aliases(spark, *DEFAULT_ALIASES)
+    undated = {"order_id": "B", "order_date": "unknown", "actual_delivery": None, "unit_cost": None}
+    batches = [
+        raw_orders(spark).limit(0),
+        raw_orders(spark, {"order_id": "A"}, undated, undated),
+        raw_orders(spark, undated, {"order_id": "A", "transport_mode": " truck "}, {"order_id": "C", "order_date": "2023-12-31"}),
+    ]
+    streaming.append_new_records(batches[0], known, workdir, 0)
+    assert streaming.read_incremental_silver(spark, workdir).count() == 0
+    for epoch in (1, 2, 2):
+        streaming.append_new_records(batches[epoch], known, workdir, epoch)
+    rows = streaming.read_incremental_silver(spark, workdir).select("order_id", "etl_batch_id").collect()
+    assert sorted(map(tuple, rows)) == [("A", "microbatch-1"), ("B", "microbatch-1"), ("C", "microbatch-2")]
+
+
 def test_snapshots_follow_the_latest_upload(spark, small_dir, workdir):
     raw, aliases = read_inputs(spark, small_dir)
     slices, uploads = _upload_slices(small_dir, 3)
