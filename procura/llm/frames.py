@@ -37,6 +37,16 @@ def pieces(batches: Iterator[pa.RecordBatch], column: str, most: int = PIECE_BYT
             at = to
 
 
+def hashed_share(rows: DataFrame, most: int, seed: int = 0) -> DataFrame:
+    """About ``most`` of ``rows``, rather a few more, chosen by a hash of their ``id``.
+
+    Each row is decided by itself, so a sort and limit to exactly ``most``
+    afterwards has only that many rows to gather, however large the table.
+    """
+    share = min(1.0, (most + 8 * most**0.5 + 8) / max(1, rows.count()))
+    return rows.where(F.xxhash64("id", F.lit(seed)) <= int(share * (2**64 - 1)) - 2**63 if share < 1 else F.lit(True))
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Rows (node, root) for every node of the edges (a, b); root is the component's smallest node.
 

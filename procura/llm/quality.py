@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from procura.llm.frames import pieces
+from procura.llm.frames import hashed_share, pieces
 from procura.llm.words import SPACED, hash_words, mix, string_buffers
 
 PASSAGE_WORDS = 100
@@ -161,7 +161,7 @@ def train_quality(
     document there is no model.
     """
     known = labels.select(F.col(id_column).alias("id"), F.col(label_column).alias("label")).where("label is not null and id is not null")
-    chosen = known.groupBy("id").agg(F.max("label").alias("label")).orderBy(F.xxhash64("id"), "id").limit(most)
+    chosen = hashed_share(known, most).groupBy("id").agg(F.max("label").alias("label")).orderBy(F.xxhash64("id", F.lit(0)), "id").limit(most)
 
     def work(batches):
         for piece in pieces(batches, "text"):
@@ -172,6 +172,8 @@ def train_quality(
             )
 
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).join(F.broadcast(chosen), "id")
+    # An id on many rows counts once.
+    texts = texts.groupBy("id").agg(F.max("label").alias("label"), F.min("text").alias("text"))
     rows = texts.select(F.col("label").cast("double").alias("label"), "text").mapInArrow(
         work, "label double, features array<float>"
     ).toArrow()

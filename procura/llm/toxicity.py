@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from procura.llm.frames import pieces
+from procura.llm.frames import hashed_share, pieces
 from procura.llm.words import ALPHANUMERIC, hash_words, mix
 
 BUCKETS = 1 << 20
@@ -126,10 +126,14 @@ def train_toxicity(
     seen = known.agg(F.count("*"), F.sum((F.col("label") == 1).cast("int"))).first()
     prior = min(0.95, max(1e-3, (seen[1] or 0) / max(1, seen[0])))
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    chosen = known.where("label = 1").select("id").distinct().orderBy(F.xxhash64("id"), "id").limit(most_positive)
-    positive = _collected(texts.join(F.broadcast(chosen), "id"))
-    some = texts.select("id").orderBy(F.xxhash64("id", F.lit(1)), "id").limit(most_unlabelled).distinct()
-    return fit_positive_unlabelled(positive, _collected(texts.join(F.broadcast(some), "id")), prior)
+
+    def sample(ids: DataFrame, most: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+        chosen = hashed_share(ids, most, seed).distinct().orderBy(F.xxhash64("id", F.lit(seed)), "id").limit(most)
+        # An id on many rows counts once.
+        return _collected(texts.join(F.broadcast(chosen), "id").groupBy("id").agg(F.min("text").alias("text")))
+
+    positive = sample(known.where("label = 1").select("id"), most_positive, 0)
+    return fit_positive_unlabelled(positive, sample(texts.select("id"), most_unlabelled, 1), prior)
 
 
 def score_toxicity(
