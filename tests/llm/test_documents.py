@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from procura.llm.decontaminate import benchmark_overlap
+from procura.llm.frames import hashed_share
 from procura.llm.jaccard import block_links, ngram_jaccard_components
 from procura.llm.lines import drop_site_boilerplate
 from procura.llm.packing import WordTokenizer, pack_documents, shortest_pack_first
@@ -186,6 +187,12 @@ def test_boilerplate_lines_go_and_copies_of_a_page_stay(spark):
     assert got[3].dropped_lines == [f" {menu}"] and got[41].dropped_lines == []
 
 
+def test_hashed_share_keeps_a_few_more_than_asked_for(spark):
+    ids = spark.range(20_000)
+    assert 400 <= hashed_share(ids, 400).count() <= 900
+    assert hashed_share(ids, 20_000).count() == 20_000 and hashed_share(ids.limit(0), 5).count() == 0
+
+
 def test_classifiers_on_held_out_documents(spark):
     random_ = random.Random(5)
     rows, labels = [], []
