@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from procura.llm.words import string_buffers
 from procura.session import run_folder
 
-PIECE_BYTES = 4 << 20
+# Working through a slice takes up to fifty times its size.
+PIECE_BYTES = 1 << 20
 
 
 def store(df: DataFrame, label: str) -> DataFrame:

@@ -30,6 +30,8 @@ BLOCK_BYTES = 24 << 20
 # length bounds what is sent to tasks and never changes a result.
 WIDESPREAD = 100_000
 WIDESPREAD_COUNT = 16
+# Hashes of many small slices of text are counted together.
+COUNTED_GRAMS = 1_500_000
 _HALF = np.uint64(1 << 63)
 
 
@@ -49,15 +51,24 @@ def _widespread(texts: DataFrame, n: int) -> np.ndarray:
     """The n-grams met most often. Every text is counted; n-grams seen once in a slice are left out there."""
 
     def count(batches):
-        for piece in pieces(batches, "text", 16 << 20):
-            words = hash_words(piece.column("text"), SPACED)
-            grams = ngram_hashes(words.hashes, n)
-            grams, times = np.unique(grams[grams < _HALF], return_counts=True)
+        def counted() -> pa.RecordBatch:
+            grams, times = np.unique(np.concatenate(waiting), return_counts=True)
             keep = times > 1
-            yield pa.RecordBatch.from_arrays(
+            return pa.RecordBatch.from_arrays(
                 [pa.array(grams[keep].view(np.int64)), pa.array(times[keep].astype(np.int64))], ["gram", "times"]
             )
 
+        waiting, size = [], 0
+        for piece in pieces(batches, "text"):
+            grams = ngram_hashes(hash_words(piece.column("text"), SPACED).hashes, n)
+            waiting.append(grams[grams < _HALF])
+            size += len(waiting[-1])
+            if size >= COUNTED_GRAMS:
+                yield counted()
+                waiting, size = [], 0
+        if size:
+            yield counted()
+
     rows = (
         texts.select("text").mapInArrow(count, "gram long, times long")
         .groupBy("gram").agg(F.sum("times").alias("times")).where(F.col("times") >= WIDESPREAD_COUNT)
