@@ -91,7 +91,8 @@ def write_silver_from_workbooks(decoded: DataFrame, aliases: DataFrame, root: st
     stored = f"{root.rstrip('/')}/decoded_workbooks"
     decoded.write.mode("overwrite").parquet(stored)
     rows = decoded.sparkSession.read.schema(decoded.schema).parquet(stored)
-    rows.where(F.col("error").isNotNull()).select("file_id", "file_name", "error").write.mode("overwrite").parquet(
+    names = [c for c in ("file_id", "file_name", "path") if c in decoded.columns]
+    rows.where(F.col("error").isNotNull()).select(*names, "error").write.mode("overwrite").parquet(
         f"{root.rstrip('/')}/unreadable_workbooks"
     )
     return write_silver(rows.where(F.col("error").isNull()), aliases, root, literal=literal)
