@@ -3,10 +3,11 @@
 The element trees of all pages of a host are merged: nodes with the same
 path of tags and classes are one node of the site. A site node whose text
 hardly varies from page to page has low entropy and so little importance:
-it is a template. Such branches are taken out of every page, together with
-branches that their tag, role or class names as navigation, adverts and the
-like. What is left of the article, or of the body if no article is marked,
-is the page's text.
+it is a template and is taken out of every page. A tag, role or class that
+names navigation, adverts and the like is only a hint: such a branch stays
+if its text varies much and is not made of links, and goes otherwise, also
+where too few pages have it to tell. What is left of the article, or of the
+body if no article is marked, is the page's text.
 """
 
 from __future__ import annotations
@@ -24,10 +25,10 @@ from procura.llm.frames import pieces, store
 
 # Elements whose content is never page text.
 HIDDEN = {"script", "style", "noscript", "template", "iframe", "object", "svg", "canvas", "textarea", "select", "title", "head", "button"}
-# Elements that are not part of an article.
+# Elements that are seldom part of an article.
 ASIDE = {"nav", "aside", "footer", "form", "dialog", "menu"}
 ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert", "form", "menu"}
-# Words in a class or id that name such parts.
+# Words in a class or id that hint at such parts.
 NOISE = {
     "ad", "ads", "advert", "advertisement", "adverts", "alert", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent",
     "cookie", "cookies", "disclaimer", "disqus", "footer", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "notices",
@@ -47,21 +48,30 @@ SCOPES = {"ul", "ol", "dl", "table", "body", "article", "main", "section", "div"
 _TAG = re.compile(r"<(?:!--.*?(?:-->|\Z)|[!?][^>]*>|(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>)", re.S)
 _LABEL = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 _WORD = re.compile(r"[a-z]+")
+# Numbers in a class or id, as in post-123, tell pages apart and not branches.
+_NUMBER = re.compile(r"\d{2,}")
 
+# Path in the site's tree, in an article, named as noise, text, share of the text in links.
+Block = tuple[str, bool, bool, str, float]
 
-def page_blocks(page: str) -> list[tuple[str, bool, bool, str]]:
-    """The text blocks of a page in order: (path in the site's tree, in an article, noise, text)."""
-    blocks: list[tuple[str, bool, bool, str]] = []
+
+def page_blocks(page: str) -> list[Block]:
+    """The text blocks of a page in order."""
+    blocks: list[Block] = []
     stack: list[tuple[str, str, bool, bool]] = []  # name, path, in article, noise
     parts: list[str] = []
+    in_link, linked = False, 0
 
     def flush() -> None:
-        text = "".join(parts)
+        nonlocal linked
+        text, links = "".join(parts), linked
+        linked = 0
+        share = links / max(1, len(text))
         parts.clear()
         text = " ".join((html.unescape(text) if "&" in text else text).split())
         if text:
             _, path, article, noise = stack[-1] if stack else ("", "", False, False)
-            blocks.append((path, article, noise, text))
+            blocks.append((path, article, noise, text, share))
 
     def close(names: set[str], scopes: set[str]) -> None:
         for i in range(len(stack) - 1, -1, -1):
@@ -75,19 +85,22 @@ def page_blocks(page: str) -> list[tuple[str, bool, bool, str]]:
     while tag := _TAG.search(page, at):
         if tag.start() > at:
             parts.append(page[at : tag.start()])
+            linked += in_link * (tag.start() - at)
         at = tag.end()
         name = tag[2].lower() if tag[2] else ""
         if not name:
             continue
+        if name == "a":
+            in_link = not tag[1]
         labels = tag[3]
         words, role, label = set(), "", ""
-        if labels and not tag[1] and "=" in labels:
+        if labels and not tag[1] and "=" in labels and name not in ("html", "body"):
             for kind, *values in _LABEL.findall(labels):
                 if kind.lower() == "role":
                     role = "".join(values).strip().lower()
                 else:
                     named = "".join(values).lower()
-                    label += "." + ".".join(named.split())
+                    label += "." + ".".join(_NUMBER.sub("0", named).split())
                     words.update(_WORD.findall(named))
         if name in INLINE and not words & NOISE:
             if not (tag[1] and any(x[0] == name for x in stack)):
@@ -123,54 +136,83 @@ def page_blocks(page: str) -> list[tuple[str, bool, bool, str]]:
     return blocks
 
 
-def main_text(blocks: list[tuple[str, bool, bool, str]], templates: set[int]) -> str:
-    """The blocks that belong to the article, one per line."""
-    kept = [(article, text) for path, article, noise, text in blocks if not noise and zlib.crc32(path.encode()) not in templates]
+def main_text(blocks: list[Block], templates: set[int], content: set[int] = frozenset()) -> str:
+    """The blocks that belong to the article, one per line.
+
+    ``templates`` are the paths to leave out, ``content`` those to keep
+    although their names hint at noise.
+    """
+    kept = []
+    for path, article, noise, text, _ in blocks:
+        key = zlib.crc32(path.encode())
+        if key in content if noise else key not in templates:
+            kept.append((article, text))
     if any(article for article, _ in kept):
         kept = [x for x in kept if x[0]]
     return "\n".join(text for _, text in kept)
 
 
-def _site_templates(pages: DataFrame, least_pages: int, importance: float) -> DataFrame:
-    """Rows (host, templates): the paths of a host whose text carries little information.
+def _branches(page: str) -> list[tuple[int, int, bool, int, int, int]]:
+    """The branches of a page: (page, path, named as noise, text, its size, its size in links).
 
-    The importance of a path is the entropy of its texts over all pages,
-    divided by the most it could be. The path with most of a host's text is
-    never a template, nor is anything inside a marked article.
+    Pages that differ only in parts named as noise are the same page.
     """
+    seen: dict[tuple[int, bool], tuple[int, int, float]] = {}
+    whole, length = {False: 0, True: 0}, {False: 0, True: 0}
+    for path, _, noise, text, share in page_blocks(page):
+        data, key = text.encode(), (zlib.crc32(path.encode()), noise)
+        crc, size, links = seen.get(key, (0, 0, 0.0))
+        seen[key] = zlib.crc32(data, crc), size + len(text), links + share * len(text)
+        whole[noise], length[noise] = zlib.crc32(data, whole[noise]), length[noise] + len(text)
+    own = not length[False]
+    page_key = whole[own] << 31 | length[own] & 0x7FFFFFFF
+    return [(page_key, path, noise, crc, size, round(links)) for (path, noise), (crc, size, links) in seen.items()]
+
+
+def _site_branches(pages: DataFrame, least_pages: int, importance: float, named_importance: float) -> DataFrame:
+    """Rows (host, templates, content): the paths of a host to leave out, and those to keep against their names.
+
+    The content importance of a path is the entropy of its texts over all
+    pages, divided by the most it could be; copies of a page count once.
+    The presentation importance of a path named as noise is the share of
+    its text outside links; it must reach ``named_importance`` with the
+    product of both. The path with most of a host's text is never a
+    template.
+    """
+    kinds = {"page": pa.int64(), "path": pa.int64(), "named": pa.bool_(), "text": pa.int64(), "size": pa.int64(), "links": pa.int64()}
 
     def work(batches):
         for piece in pieces(batches, "page"):
-            rows = []
-            for host, page in zip(piece.column("host").to_pylist(), piece.column("page").to_pylist(), strict=True):
-                seen: dict[int, tuple[int, int]] = {}
-                for path, article, noise, text in page_blocks(page or ""):
-                    if not article and not noise:
-                        key = zlib.crc32(path.encode())
-                        crc, size = seen.get(key, (0, 0))
-                        seen[key] = zlib.crc32(text.encode(), crc), size + len(text)
-                rows += [(host, key, crc, size) for key, (crc, size) in seen.items()]
+            rows = [
+                (host, *branch)
+                for host, page in zip(piece.column("host").to_pylist(), piece.column("page").to_pylist(), strict=True)
+                for branch in _branches(page or "")
+            ]
             yield pa.RecordBatch.from_arrays(
-                [pa.array([r[i] for r in rows], kind) for i, kind in enumerate([pa.string(), *[pa.int64()] * 3])], ["host", "path", "text", "size"]
+                [pa.array([r[i] for r in rows], kind) for i, kind in enumerate([pa.string(), *kinds.values()])], ["host", *kinds]
             )
 
-    texts = pages.mapInArrow(work, "host string, path long, text long, size long").groupBy("host", "path", "text").agg(
-        F.count("*").alias("n"), F.sum("size").alias("size")
+    schema = "host string, page long, path long, named boolean, text long, size long, links long"
+    texts = pages.mapInArrow(work, schema).groupBy("host", "path", "named", "text").agg(
+        F.count_distinct("page").alias("n"), F.sum("size").alias("size"), F.sum("links").alias("links")
     )
-    paths = texts.groupBy("host", "path").agg(
-        F.sum("n").alias("pages"), F.sum(F.col("n") * F.log("n")).alias("same"), F.sum("size").alias("size")
+    paths = texts.groupBy("host", "path", "named").agg(
+        F.sum("n").alias("pages"), F.sum(F.col("n") * F.log("n")).alias("same"), F.sum("size").alias("size"), F.sum("links").alias("links")
     )
-    hosts = paths.groupBy("host").agg(F.max("size").alias("largest"))
-    entropy = (F.log("pages") - F.col("same") / F.col("pages")) / F.log("pages")
-    return (
-        paths.where(F.col("pages") >= least_pages).withColumn("importance", entropy).where(F.col("importance") < importance)
-        .join(hosts, "host").where("size < largest").groupBy("host").agg(F.collect_set("path").alias("templates"))
+    paths = store(paths, "site-branches")
+    hosts = paths.where("not named").groupBy("host").agg(F.max("size").alias("largest"))
+    content = (F.log("pages") - F.col("same") / F.col("pages")) / F.log("pages")
+    known = paths.where(F.col("pages") >= least_pages).withColumn("importance", content).join(hosts, "host", "left")
+    template = ~F.col("named") & (F.col("importance") < importance) & (F.col("size") < F.col("largest"))
+    kept = F.col("named") & (F.col("importance") * (1 - F.col("links") / F.col("size")) >= named_importance)
+    return known.where(template | kept).groupBy("host").agg(
+        F.collect_set(F.when(~F.col("named"), F.col("path"))).alias("templates"), F.collect_set(F.when(F.col("named"), F.col("path"))).alias("content")
     )
 
 
 def extract_main_text(
     pages: DataFrame, url_column: str = "url", html_column: str = "html", text_column: str = "text",
-    least_pages: int = 5, importance: float = 0.3,
+    least_pages: int = 5, importance: float = 0.3, named_importance: float = 0.7,
 ) -> DataFrame:
     """Add the main text of every page as ``text_column``; all other columns are kept.
 
@@ -180,19 +222,22 @@ def extract_main_text(
     share a site of their own; repeated pages are each extracted.
     """
     host = F.coalesce(F.lower(F.regexp_extract(F.col(url_column), r"^[^/]*//([^/?#]*)", 1)), F.lit(""))
-    low = store(_site_templates(pages.select(host.alias("host"), F.col(html_column).alias("page")), least_pages, importance), "site-templates")
+    site = pages.select(host.alias("host"), F.col(html_column).alias("page"))
+    branches = store(_site_branches(site, least_pages, importance, named_importance), "site-templates")
 
     def work(batches):
         for piece in pieces(batches, html_column):
             texts = [
-                main_text(page_blocks(page or ""), set(templates or ()))
-                for page, templates in zip(piece.column(html_column).to_pylist(), piece.column("__templates").to_pylist(), strict=True)
+                main_text(page_blocks(page or ""), set(templates or ()), set(content or ()))
+                for page, templates, content in zip(
+                    *(piece.column(n).to_pylist() for n in (html_column, "__templates", "__content")), strict=True
+                )
             ]
-            kept = [n for n in piece.schema.names if n not in ("__templates", text_column)]
+            kept = [n for n in piece.schema.names if n not in ("__templates", "__content", text_column)]
             yield pa.RecordBatch.from_arrays([*(piece.column(n) for n in kept), pa.array(texts, pa.string())], [*kept, text_column])
 
     rows = pages.withColumn("__host", host).join(
-        low.select(F.col("host").alias("__host"), F.col("templates").alias("__templates")), "__host", "left"
+        branches.select(F.col("host").alias("__host"), F.col("templates").alias("__templates"), F.col("content").alias("__content")), "__host", "left"
     ).drop("__host")
     fields = [f for f in pages.schema if f.name != text_column]
     return rows.mapInArrow(work, T.StructType([*fields, T.StructField(text_column, T.StringType())]))

@@ -72,6 +72,20 @@ def test_site_template_without_labels_is_removed(spark):
     assert got == {i: f"Story thing{i} about thing{i}\nIt ended thing{i}." for i in range(8)} | {90: "", 91: ""}
 
 
+def test_importance_decides_inside_articles_and_names_only_hint(spark):
+    page = (
+        "<body class='no-sidebar p{0}'><article id=post-{0}><div class=x1><p>Follow our channel</p></div><h1>Title {0}</h1>"
+        "<div class=notice><p>Thing {0} was recalled.</p></div><div class=related><a href=/>More on {0}</a></div>"
+        "<div class=promo>Buy now</div><p>Story {0} about {0}, which ended.</p></article>"
+    )
+    rows = [(i, f"http://a.example/{i}", page.format(i)) for i in range(10, 22)]
+    # Copies of one page do not make its own text a template.
+    rows += [(i, f"http://b.example/{i}", "<body><h1>Same title</h1><div class=y><p>Same and longer text</p></div>") for i in range(30, 40)]
+    got = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    expected = {i: f"Title {i}\nThing {i} was recalled.\nStory {i} about {i}, which ended." for i in range(10, 22)}
+    assert got == expected | {i: "Same title\nSame and longer text" for i in range(30, 40)}
+
+
 def test_vectors_match_all_pairs(spark):
     random_ = np.random.default_rng(2)
     base = random_.normal(size=(150, 32))
