@@ -2,10 +2,50 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from procura.llm.frames import store
+from procura.llm.frames import connected_components, pieces, store
+from procura.llm.words import SPACED, hash_words, mix, ngram_hashes
+
+# Pages that agree in one of BANDS sketches, each of DEPTH minima over the runs
+# of RUN words, are near copies: nearly certain if they share four fifths of
+# the runs, and rare if they share a tenth, as pages with the same menu do.
+BANDS, DEPTH, RUN = 8, 3, 5
+_FACTORS = np.random.default_rng(0x11E5).integers(0, 2**63, (BANDS, DEPTH), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+
+
+def _sketches(words: np.ndarray) -> list[int]:
+    """One value per band; none for a text without words."""
+    if not len(words):
+        return []
+    runs = ngram_hashes(words, min(RUN, len(words)))
+    bands = []
+    for factors in _FACTORS:
+        band = factors[:1]
+        for factor in factors:
+            band = mix(band + (runs * factor).min())
+        bands.append(int(band.view(np.int64)[0]))
+    return bands
+
+
+def _near_copies(pages: DataFrame) -> DataFrame:
+    """Rows (node, root) for the pages (site, page, text) that have near copies on their site; equal roots are near copies."""
+
+    def work(batches):
+        for piece in pieces(batches, "text"):
+            words = hash_words(piece.column("text"), SPACED)
+            bands = pa.array([_sketches(words.row(i)) for i in range(len(piece))], pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([piece.column("site"), piece.column("page"), bands], ["site", "page", "bands"])
+
+    bands = store(
+        pages.mapInArrow(work, "site long, page long, bands array<long>").select("site", "page", F.explode("bands").alias("band"))
+        .select(F.xxhash64("site", "band").alias("band"), "page").distinct(), "page-sketches",
+    )
+    shared = bands.groupBy("band").agg(F.min("page").alias("first"), F.count("*").alias("n")).where("n > 1")
+    return connected_components(bands.join(shared, "band").where("page != first").select(F.col("page").alias("a"), F.col("first").alias("b")))
 
 
 def drop_site_boilerplate(
@@ -13,9 +53,10 @@ def drop_site_boilerplate(
 ) -> DataFrame:
     """Drop every line that stands on more than ``ratio`` of its site's pages.
 
-    Lines are compared trimmed; blank lines stay. Copies of a page count as
-    one page, so a mirrored page does not turn its own text into
-    boilerplate, and a line on fewer than ``min_pages`` pages always stays.
+    Lines are compared trimmed; blank lines stay. Copies and near copies of
+    a page count as one page, so a page mirrored or edited many times does
+    not turn its own text into boilerplate, and a line on fewer than
+    ``min_pages`` pages always stays.
     Returns the input columns with the remaining text, plus
     ``dropped_lines``, the lines taken out, in order. Pages without a site
     form a site of their own. Null texts stay null; a text made of
@@ -23,10 +64,14 @@ def drop_site_boilerplate(
     are kept as they are.
     """
     lines = F.split(F.col(text_column), "\n")
-    pages = docs.select(
-        F.coalesce(F.xxhash64(F.col(site_column)), F.lit(0)).alias("site"), F.xxhash64(text_column).alias("page"),
-        F.array_distinct(F.transform(lines, lambda x: F.xxhash64(F.trim(x)))).alias("lines"),
-    ).where(F.col(text_column).isNotNull())
+    texts = docs.where(F.col(text_column).isNotNull()).select(
+        F.coalesce(F.xxhash64(F.col(site_column)), F.lit(0)).alias("site"), F.xxhash64(F.col(site_column), F.col(text_column)).alias("page"),
+        F.col(text_column).alias("text"),
+    )
+    copies = store(_near_copies(texts), "near-copies")
+    pages = texts.select(
+        "site", "page", F.array_distinct(F.transform(F.split("text", "\n"), lambda x: F.xxhash64(F.trim(x)))).alias("lines")
+    ).join(copies, F.col("page") == F.col("node"), "left").select("site", F.coalesce("root", "page").alias("page"), "lines")
     totals = pages.groupBy("site").agg(F.count_distinct("page").alias("pages"))
     carrying = (
         pages.select("site", "page", F.explode("lines").alias("line"))

@@ -187,6 +187,20 @@ def test_boilerplate_lines_go_and_copies_of_a_page_stay(spark):
     assert got[3].dropped_lines == [f" {menu}"] and got[41].dropped_lines == []
 
 
+def test_edited_copies_of_a_page_weigh_as_one(spark):
+    random_ = random.Random(11)
+    footer = "terms of use"
+    page = lambda: [" ".join(_words(random_, 8, 5000)) for _ in range(20)]
+    first, texts = page(), []
+    for i in range(120):
+        lines = list(first) if i % 3 == 0 else page()
+        lines[random_.randrange(20)] = f"edited by hand {i}"
+        texts.append("\n".join(lines))
+    rows = [(i, f"{text}\n{footer}", "a") for i, text in enumerate(texts)]
+    got = {r.doc_id: r.text for r in drop_site_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert got == dict(enumerate(texts))
+
+
 def test_hashed_share_keeps_a_few_more_than_asked_for(spark):
     ids = spark.range(20_000)
     assert 400 <= hashed_share(ids, 400).count() <= 900
