@@ -49,14 +49,16 @@ def _near_copies(pages: DataFrame) -> DataFrame:
 
 
 def drop_site_boilerplate(
-    docs: DataFrame, site_column: str = "source", text_column: str = "text", ratio: float = 0.1, min_pages: int = 5
+    docs: DataFrame, site_column: str = "source", text_column: str = "text", ratio: float = 0.02, min_pages: int = 5
 ) -> DataFrame:
     """Drop every line that stands on more than ``ratio`` of its site's pages.
 
     Lines are compared trimmed; blank lines stay. Copies and near copies of
     a page count as one page, so a page mirrored or edited many times does
     not turn its own text into boilerplate, and a line on fewer than
-    ``min_pages`` pages always stays.
+    ``min_pages`` pages always stays. The default ratio takes a line that
+    one page in fifty repeats as part of the site, or of one of its
+    sections, and not of what a page itself has to say.
     Returns the input columns with the remaining text, plus
     ``dropped_lines``, the lines taken out, in order. Pages without a site
     form a site of their own. Null texts stay null; a text made of

@@ -201,6 +201,14 @@ def test_edited_copies_of_a_page_weigh_as_one(spark):
     assert got == dict(enumerate(texts))
 
 
+def test_a_line_on_a_few_percent_of_pages_is_boilerplate(spark):
+    random_ = random.Random(12)
+    texts = [" ".join(_words(random_, 30, 5000)) for _ in range(200)]
+    rows = [(i, text + ("\nsports desk" if i < 7 else "\nrare line" if i < 10 else ""), "a") for i, text in enumerate(texts)]
+    got = {r.doc_id: r for r in drop_site_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert all(got[i].text == (texts[i] if i < 7 else rows[i][1]) for i in range(200))
+
+
 def test_hashed_share_keeps_a_few_more_than_asked_for(spark):
     ids = spark.range(20_000)
     assert 400 <= hashed_share(ids, 400).count() <= 900
