@@ -14,16 +14,22 @@ from procura.llm.quality import score_quality, train_quality
 from procura.sources.tables import table_path
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose id is not among ``ids``, a single column."""
-    gone = store(ids.toDF("__gone").where("__gone is not null").distinct(), "dropped-documents")
-    return docs.join(gone, docs["doc_id"] == gone["__gone"], "left_anti")
+# Numbers the rows from the first stage on: ids may be missing or repeated.
+ROW = "corpus_row"
+
+
+def _without(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """The documents whose row number is not among ``rows``, a single column."""
+    gone = store(rows.toDF("__gone"), "dropped-documents")
+    return docs.join(gone, docs[ROW] == gone["__gone"], "left_anti")
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the quality classifier, trained on the labels, rejects."""
+    """Drop documents that the quality classifier, trained on the labels, rejects, and number the others."""
     model = train_quality(docs.select("doc_id", "text"), spark.read.parquet(table_path(sf_dir, "labels")))
-    return score_quality(docs, model, score_column="__score").where("__score >= 0.5").drop("__score")
+    return score_quality(docs, model, score_column="__score").where("__score >= 0.5").drop("__score").withColumn(
+        ROW, F.monotonically_increasing_id()
+    )
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,13 +38,20 @@ def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document, that with the smallest id, of each group of similar ones."""
-    return _without(docs, ngram_jaccard_components(docs).where("doc_id != component_id").select("doc_id"))
+    """Keep one row, that with the smallest id, of each group of similar documents."""
+    groups = store(ngram_jaccard_components(docs, id_column=ROW).select(ROW, "component_id"), "similar-documents")
+    ids = docs.select(ROW, "doc_id")
+    # A group is named after one of its rows, so groups of one have no other row.
+    several = groups.where(F.col(ROW) != F.col("component_id")).select("component_id").distinct()
+    members = groups.join(several, "component_id").join(ids, ROW)
+    kept = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", ROW))[ROW].alias("kept"))
+    return _without(docs, members.join(kept, "component_id").where(F.col(ROW) != F.col("kept")).select(ROW))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark."""
-    return _without(docs, benchmark_overlap(docs, spark.read.parquet(table_path(sf_dir, "benchmark"))).where("contaminated").select("doc_id"))
+    benchmark = spark.read.parquet(table_path(sf_dir, "benchmark"))
+    return _without(docs, benchmark_overlap(docs, benchmark, id_column=ROW).where("contaminated").select(ROW))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
