@@ -424,7 +424,8 @@ def stream_silver_snapshot(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_gold_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Row counts of the nine Gold tables after the upload stream, rebuilt
-    after every Silver snapshot that passes the gates; no rows when none did."""
+    once per micro-batch from its latest upload that passes the gates; no
+    rows when none did."""
     out = _snapshot_stream(spark, root, "gold-refresh", gold_refresh=True)
     if not path_exists(spark, layer_path(out, "fact_procurement")):
         return spark.createDataFrame([], _REPORT_SCHEMA)
