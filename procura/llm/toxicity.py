@@ -47,18 +47,20 @@ class PositiveUnlabelledModel:
 
 def fit_positive_unlabelled(
     positive: tuple[np.ndarray, np.ndarray], unlabelled: tuple[np.ndarray, np.ndarray], prior: float,
-    steps: int = 400, rate: float = 0.05, decay: float = 1e-4,
+    frequencies: tuple[np.ndarray, int], steps: int = 400, rate: float = 0.05, decay: float = 1e-4,
 ) -> PositiveUnlabelledModel:
     """Minimise the non-negative risk over (buckets, offsets) of both sets by Adam.
 
     Each word's input is its log ratio of document frequency between the
-    two sets, so words typical of the confirmed examples lead.
+    confirmed examples and the whole corpus, so words typical of the
+    examples lead. ``frequencies`` are the corpus's documents per bucket and
+    in all.
     """
     n_pos, n_all = len(positive[1]) - 1, len(unlabelled[1]) - 1
     if not n_pos or not n_all:
         return PositiveUnlabelledModel(np.zeros(BUCKETS, np.float32), float(np.log(prior / (1 - prior))))
-    in_pos, in_all = (np.bincount(x[0], minlength=BUCKETS) for x in (positive, unlabelled))
-    ratio = np.log((in_pos + 0.5) / (n_pos + 1)) - np.log((in_all + 0.5) / (n_all + 1))
+    in_pos, (in_corpus, n_corpus) = np.bincount(positive[0], minlength=BUCKETS), frequencies
+    ratio = np.log((in_pos + 0.5) / (n_pos + 1)) - np.log((in_corpus + 0.5) / (n_corpus + 1))
     telling = np.flatnonzero((in_pos >= 3) & (ratio > 0.7))
     number = np.full(BUCKETS, -1)
     number[telling] = np.arange(len(telling))
@@ -111,13 +113,33 @@ def _collected(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return lists.flatten().to_numpy().astype(np.int64), offsets - offsets[0]
 
 
+def _document_frequencies(texts: DataFrame) -> tuple[np.ndarray, int]:
+    """The number of documents per bucket, and of all documents."""
+
+    def work(batches):
+        counts = np.zeros(BUCKETS + 1, np.int64)  # the last one counts the documents
+        for piece in pieces(batches, "text"):
+            counts[:-1] += np.bincount(_features(piece.column("text"))[0], minlength=BUCKETS)
+            counts[-1] += len(piece)
+        found = np.flatnonzero(counts)
+        for at in range(0, len(found), 1 << 16):
+            some = found[at : at + (1 << 16)]
+            yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(counts[some])], ["bucket", "n"])
+
+    rows = texts.select("text").mapInArrow(work, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(BUCKETS + 1, np.int64)
+    counts[rows.column("bucket").to_numpy()] = rows.column("n").to_numpy()
+    return counts[:-1], int(counts[-1])
+
+
 def train_toxicity(
     docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text", label_column: str = "toxic",
     most_positive: int = 6_000, most_unlabelled: int = 20_000,
 ) -> PositiveUnlabelledModel:
     """Fit on confirmed toxic documents and on unlabelled ones.
 
-    Both samples are bounded and chosen by a hash of the id. Only positive
+    Both samples are bounded and chosen by a hash of the id; how common a
+    word is comes from all documents. Only positive
     labels and the labelled share of positives (the class prior) are used.
     Labels without a value are left out; with no positive label every text
     gets the same low score.
@@ -133,7 +155,7 @@ def train_toxicity(
         return _collected(texts.join(F.broadcast(chosen), "id").groupBy("id").agg(F.min("text").alias("text")))
 
     positive = sample(known.where("label = 1").select("id"), most_positive, 0)
-    return fit_positive_unlabelled(positive, sample(texts.select("id"), most_unlabelled, 1), prior)
+    return fit_positive_unlabelled(positive, sample(texts.select("id"), most_unlabelled, 1), prior, _document_frequencies(texts))
 
 
 def score_toxicity(

@@ -8,6 +8,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -18,7 +19,7 @@ from procura.llm.lines import drop_site_boilerplate
 from procura.llm.packing import WordTokenizer, pack_documents, shortest_pack_first
 from procura.llm.quality import score_quality, train_quality
 from procura.llm.sharding import read_shards, shard_of, write_shards
-from procura.llm.toxicity import score_toxicity, train_toxicity
+from procura.llm.toxicity import _features, score_toxicity, train_toxicity
 
 SCHEMA = "doc_id long, text string, source string, size string, id string"
 
@@ -238,3 +239,13 @@ def test_classifiers_on_held_out_documents(spark):
     nothing = known.limit(0)
     assert score_quality(docs, train_quality(docs, nothing)).where("score = 1").count() == len(rows)
     assert score_toxicity(docs, train_toxicity(docs, nothing)).where("score < 0.5").count() == len(rows)
+
+
+def test_ordinary_words_missing_from_the_sample_are_not_toxic(spark):
+    random_ = random.Random(6)
+    ordinary = [f"{a}{b}plain" for a in "abcdefgh" for b in "klmno"]
+    # "grobnik" is a made-up insult.
+    rows = [(i, " ".join(random_.sample(ordinary, 4)) + " grobnik" * (i % 3 == 0)) for i in range(900)]
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(0, 900)], "doc_id long, toxic int")
+    model = train_toxicity(spark.createDataFrame(rows, "doc_id long, text string"), labels, most_unlabelled=20)
+    assert set(np.flatnonzero(model.weights)) == set(_features(pa.array(["grobnik"]))[0])
