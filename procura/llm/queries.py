@@ -5,16 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from procura.llm.alignment import align_tokenizers
 from procura.llm.decontaminate import benchmark_overlap
 from procura.llm.embeddings import near_duplicate_vectors
 from procura.llm.extraction import extract_main_text
 from procura.llm.jaccard import ngram_jaccard_components
+from procura.llm.language import identify_language, train_dictionaries
 from procura.llm.lines import drop_site_boilerplate
 from procura.llm.packing import pack_documents
 from procura.llm.quality import score_quality, train_quality
 from procura.llm.sharding import read_shards, shard_of, write_shards
 from procura.llm.toxicity import in_fold, score_toxicity, train_toxicity
 from procura.llm.warc import read_archives, write_archives
+from procura.llm.whitening import whiten_vectors
 from procura.session import run_folder
 from procura.sources.tables import table_path
 
@@ -98,3 +101,26 @@ def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
         F.lit("key").alias("law"), F.col("shard").cast("int").alias("shard"), F.col("slot").cast("long").alias("slot"),
         shard_of(F.col("id"), SHARDS + 1, 0).cast("int").alias("grown_shard"),
     )
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the 32 strongest components of all embeddings, one row per component."""
+    found = whiten_vectors(_read(spark, folder, "embeddings"))
+    return found.select("*", F.posexplode(F.arrays_zip("whitened", F.col("explained").alias("share"))).alias("at", "x")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", F.col("x.whitened").alias("whitened"),
+        F.col("x.share").alias("explained"), "identity_error",
+    )
+
+
+def aligned_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers match in every document."""
+    return align_tokenizers(_read(spark, folder, "documents")).withColumnRenamed("groups_hash", "groups_sha256")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document; a quarter of the labels is held out."""
+    docs, held_out = _read(spark, folder, "documents"), in_fold(F.col("doc_id"), 4, 2)
+    dictionaries = train_dictionaries(docs.where(~held_out))
+    return identify_language(docs.select("doc_id", "text"), dictionaries).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score"), F.col("lang_certain").alias("certain")
+    )
