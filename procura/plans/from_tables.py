@@ -9,12 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from procura.operators import aggregates, checks, cleaning, headers, model, reports
+from procura.operators import aggregates, checks, cleaning, headers, model, provenance, reports, timelines
 from procura.operators.checks import GateError
 from procura.operators.enrich import add_delivery_measures
 from procura.operators.headers import MissingColumnsError
 from procura.operators.quality import add_quality_flags
 from procura.plans import gold
+from procura.plans.intake import take_in_workbooks
 from procura.plans.refresh import full_refresh as run_full_refresh
 from procura.plans.silver import build_silver, write_silver, write_silver_from_workbooks
 from procura.schemas import ALIAS_KINDS, DATE_COLUMNS, DEFAULTS, FLAG_COLUMNS, GOLD_TABLES, MEASURE_COLUMNS, TEXT_COLUMNS
@@ -22,6 +23,7 @@ from procura.session import run_folder
 from procura.sources.layers import layer_path, path_exists, read_layer, write_layer
 from procura.sources.tables import read_inputs, read_name_aliases, read_upload_files, table_glob, table_path
 from procura.sources.workbooks import decode_workbooks
+from procura.streaming import gold as streaming_gold
 from procura.streaming import uploads as streaming
 
 _KEY = ["file_id", "row_no"]
@@ -65,6 +67,11 @@ def silver_from_workbooks(spark: SparkSession, root: str) -> DataFrame:
     return read_layer(spark, out, "silver")
 
 
+def workbook_intake(spark: SparkSession, root: str) -> DataFrame:
+    """Which landed workbooks were accepted, with what the others lack; accepted rows and the quarantine are written."""
+    return take_in_workbooks(spark.read.parquet(table_path(root, "workbooks")), run_folder(spark, "workbook-intake"))
+
+
 # Uploads and headers ------------------------------------------------------
 
 
@@ -268,6 +275,42 @@ def orphan_keys(spark: SparkSession, root: str) -> DataFrame:
     return checks.orphan_keys(model.fact_procurement(silver), dims)
 
 
+# Uploads and records over time --------------------------------------------
+
+
+def gate_failure_sources(spark: SparkSession, root: str) -> DataFrame:
+    """The uploads that brought missing or conflicting dimension keys; empty when both gates pass."""
+    return provenance.gate_failure_sources(_cleaned(spark, root))
+
+
+def spend_restatements(spark: SparkSession, root: str) -> DataFrame:
+    """What each upload month added to the spend of each order month."""
+    return provenance.spend_restatements(_uploads(spark, root), _cleaned(spark, root))
+
+
+def dimension_history(spark: SparkSession, root: str) -> DataFrame:
+    """The versions of every supplier, product and warehouse id, written with one folder per dimension."""
+    out = run_folder(spark, "dimension-history")
+    history = provenance.dimension_history(_uploads(spark, root), _cleaned(spark, root))
+    history.write.partitionBy("dimension").parquet(out)
+    return spark.read.schema(history.schema).parquet(out).select(history.columns)
+
+
+def unit_cost_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Every purchase's unit cost beside what the product cost when last ordered before."""
+    return timelines.unit_cost_changes(_silver(spark, root))
+
+
+def open_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """Order lines that each warehouse was waiting for, day by day."""
+    return timelines.open_deliveries(_silver(spark, root))
+
+
+def spend_subtotals(spark: SparkSession, root: str) -> DataFrame:
+    """Spend by supplier country, category and month with every subtotal and the grand total."""
+    return timelines.spend_subtotals(_silver(spark, root))
+
+
 # Dashboard ----------------------------------------------------------------
 
 
@@ -443,3 +486,14 @@ def silver_incremental(spark: SparkSession, root: str) -> DataFrame:
     )
     query.awaitTermination()
     return streaming.read_incremental_silver(spark, out)
+
+
+def gold_incremental(spark: SparkSession, root: str) -> DataFrame:
+    """The four Gold aggregates kept current from the stream of purchase-order
+    rows, with the measures that they share."""
+    _, aliases = read_inputs(spark, root)
+    out = run_folder(spark, "gold-incremental")
+    streaming_gold.start_gold_incremental(
+        spark, table_glob(root, "purchase_orders"), aliases, out, f"{out}/_checkpoints/incremental"
+    ).awaitTermination()
+    return streaming_gold.shared_measures(spark, out)

@@ -540,6 +540,108 @@ STREAM_GOLD_REFRESH = _row_counts(
 SILVER_INCREMENTAL = SILVER_ETL
 
 # Query name -> reference statement.
+# Uploads over time ------------------------------------------------------------
+
+_SHARED = ["total_orders", "total_quantity_ordered", "total_quantity_received", "total_shipping_cost", "total_cost",
+           "total_defects", "avg_delivery_delay_days", "quality_issue_orders", "fulfillment_rate"]
+
+
+def _shared_measures(table: str, key: str) -> str:
+    sums = ", ".join(f"{_SUMS[c]} AS {c}" for c in _SHARED[:-1])
+    delay = "coalesce(avg_delivery_delay_days, 0.0)" if key == "supplier_id" else "avg_delivery_delay_days"
+    source = "(SELECT *, strftime(order_date, '%Y-%m') AS order_month FROM fact)"
+    where = "WHERE order_month IS NOT NULL" if key == "order_month" else ""
+    return (
+        f"SELECT '{table}' AS table_name, group_key, * EXCLUDE (group_key) REPLACE ({delay} AS avg_delivery_delay_days), "
+        f"{_rate('total_quantity_received', 'total_quantity_ordered')} AS fulfillment_rate "
+        f"FROM (SELECT {key} AS group_key, {sums} FROM {source} {where} GROUP BY {key})"
+    )
+
+
+GOLD_INCREMENTAL = with_fact(" UNION ALL ".join(
+    _shared_measures(*x) for x in (
+        ("agg_supplier_performance", "supplier_id"), ("agg_warehouse_performance", "warehouse_id"),
+        ("agg_monthly_procurement", "order_month"), ("agg_transport_performance", "transport_mode"),
+    )
+))
+
+SPEND_RESTATEMENTS = with_cleaned(f"""
+SELECT order_month, upload_month, new_records, added_cost,
+  (SELECT sum(e.added_cost) FROM added e WHERE e.order_month = a.order_month AND e.upload_month <= a.upload_month) AS cost_so_far
+FROM added a""").replace("\nSELECT order_month, upload_month", f""",
+arrived AS (
+  SELECT {_ORDER_LIST}, min(u.uploaded_at) AS arrived_at FROM cleaned c JOIN upload_files u USING (file_id)
+  WHERE order_date IS NOT NULL GROUP BY {_ORDER_LIST}
+),
+added AS (
+  SELECT strftime(order_date, '%Y-%m') AS order_month, strftime(arrived_at, '%Y-%m') AS upload_month,
+    CAST(count(*) AS BIGINT) AS new_records, coalesce(sum(CAST(quantity_received * unit_cost AS DOUBLE)), 0.0) AS added_cost
+  FROM arrived GROUP BY ALL
+)
+SELECT order_month, upload_month""", 1)
+
+# Every cleaned row once per dimension, with its id, name and detail.
+_DIMENSION_ROWS = """(
+  SELECT 'dim_supplier' AS dimension, supplier_id AS key_value, supplier_name AS name, supplier_country AS detail, file_id, row_no FROM cleaned
+  UNION ALL SELECT 'dim_product', product_id, product_name, category, file_id, row_no FROM cleaned
+  UNION ALL SELECT 'dim_warehouse', warehouse_id, warehouse_city, NULL, file_id, row_no FROM cleaned)"""
+
+GATE_FAILURE_SOURCES = with_cleaned(f"""
+SELECT CASE WHEN key_value IS NULL THEN 'missing_key' ELSE 'conflicting_key' END AS issue,
+  dimension, key_value, name, detail, file_id, CAST(count(*) AS BIGINT) AS source_rows
+FROM {_DIMENSION_ROWS} r
+WHERE key_value IS NULL OR (dimension, key_value) IN (
+  SELECT (dimension, key_value) FROM (SELECT DISTINCT dimension, key_value, name, detail FROM {_DIMENSION_ROWS})
+  WHERE key_value IS NOT NULL GROUP BY dimension, key_value HAVING count(*) > 1)
+GROUP BY ALL""")
+
+DIMENSION_HISTORY = with_cleaned(f"""
+SELECT dimension, key_value, CAST(row_number() OVER w AS INTEGER) AS version, name, detail, uploaded_at AS valid_from, lead(uploaded_at) OVER w AS valid_to
+FROM (
+  SELECT *, lag(name) OVER w IS NOT DISTINCT FROM name AND lag(detail) OVER w IS NOT DISTINCT FROM detail AND row_number() OVER w > 1 AS same
+  FROM (
+    SELECT DISTINCT ON (dimension, key_value, uploaded_at) dimension, key_value, uploaded_at,
+      last_value(name IGNORE NULLS) OVER s AS name, last_value(detail IGNORE NULLS) OVER s AS detail
+    FROM {_DIMENSION_ROWS} r JOIN upload_files u USING (file_id) WHERE key_value IS NOT NULL
+    WINDOW s AS (PARTITION BY dimension, key_value ORDER BY uploaded_at, file_id, row_no ROWS UNBOUNDED PRECEDING)
+    ORDER BY dimension, key_value, uploaded_at, file_id DESC, row_no DESC)
+  WINDOW w AS (PARTITION BY dimension, key_value ORDER BY uploaded_at))
+WHERE NOT same
+WINDOW w AS (PARTITION BY dimension, key_value ORDER BY uploaded_at)""")
+
+# Records over time --------------------------------------------------------------
+
+UNIT_COST_CHANGES = with_silver("""
+SELECT order_id, product_id, supplier_id, order_date, unit_cost, previous_unit_cost, unit_cost / previous_unit_cost AS cost_ratio
+FROM silver s
+ASOF LEFT JOIN (
+  SELECT product_id AS pid, CAST(order_date AS DATE) AS day, avg(unit_cost) AS previous_unit_cost
+  FROM silver WHERE product_id IS NOT NULL AND order_date IS NOT NULL AND unit_cost > 0 GROUP BY ALL) d
+ON s.product_id = d.pid AND CAST(s.order_date AS DATE) > d.day
+WHERE product_id IS NOT NULL AND order_date IS NOT NULL AND unit_cost > 0""")
+
+OPEN_DELIVERIES = with_silver("""
+SELECT warehouse_id, day, ordered_lines, delivered_lines,
+  (SELECT CAST(count(*) AS BIGINT) FROM lines l WHERE l.warehouse_id IS NOT DISTINCT FROM c.warehouse_id
+    AND l.ordered <= c.day AND coalesce(l.delivered > c.day, true)) AS open_lines
+FROM (
+  SELECT warehouse_id, day, CAST(sum(o) AS BIGINT) AS ordered_lines, CAST(sum(d) AS BIGINT) AS delivered_lines
+  FROM (SELECT warehouse_id, ordered AS day, 1 AS o, 0 AS d FROM lines
+    UNION ALL SELECT warehouse_id, delivered, 0, 1 FROM lines WHERE delivered IS NOT NULL) GROUP BY ALL) c""").replace("\nSELECT warehouse_id, day, ordered_lines", """,
+lines AS (
+  SELECT warehouse_id, CAST(order_date AS DATE) AS ordered, CAST(actual_delivery AS DATE) AS delivered FROM silver
+  WHERE order_date IS NOT NULL AND order_status IS DISTINCT FROM 'Cancelled'
+    AND coalesce(CAST(actual_delivery AS DATE) >= CAST(order_date AS DATE), order_status IS DISTINCT FROM 'Delivered')
+)
+SELECT warehouse_id, day, ordered_lines""", 1)
+
+SPEND_SUBTOTALS = with_silver("""
+SELECT supplier_country, category, order_month, grouping(supplier_country) = 1 AS all_countries, grouping(category) = 1 AS all_categories,
+  grouping(order_month) = 1 AS all_months, CAST(count(DISTINCT order_id) AS BIGINT) AS total_orders, coalesce(sum(procurement_cost), 0.0) AS procurement_cost
+FROM (SELECT *, strftime(order_date, '%Y-%m') AS order_month FROM silver)
+GROUP BY CUBE (supplier_country, category, order_month)""")
+
+
 REFERENCE_SQL = {
     "normalize_headers": NORMALIZE_HEADERS,
     "file_missing_columns": FILE_MISSING_COLUMNS,
@@ -593,4 +695,11 @@ REFERENCE_SQL = {
     "stream_silver_snapshot": STREAM_SILVER_SNAPSHOT,
     "stream_gold_refresh": STREAM_GOLD_REFRESH,
     "silver_incremental": SILVER_INCREMENTAL,
+    "gold_incremental": GOLD_INCREMENTAL,
+    "spend_restatements": SPEND_RESTATEMENTS,
+    "gate_failure_sources": GATE_FAILURE_SOURCES,
+    "dimension_history": DIMENSION_HISTORY,
+    "unit_cost_changes": UNIT_COST_CHANGES,
+    "open_deliveries": OPEN_DELIVERIES,
+    "spend_subtotals": SPEND_SUBTOTALS,
 }

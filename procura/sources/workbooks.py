@@ -29,6 +29,7 @@ from pyspark.sql import types as T
 
 from procura.functions.text import header_name
 from procura.schemas import ORDER_COLUMNS, RAW_ORDER_SCHEMA
+from procura.sources.tables import spread_input
 
 # Cell texts read as missing values: the default missing-value markers of
 # the spreadsheet reader the original job used (pandas ``read_excel``).
@@ -146,6 +147,22 @@ def _cells(archive: zipfile.ZipFile, sheet: str) -> Iterator[tuple[int, dict[int
             yield row_no, values
 
 
+def _first_sheet(content: bytes, columns: Sequence[str]) -> tuple[list[str], list[tuple]]:
+    """The names among ``columns`` that the header lacks, and the rows below it as (row_no, *cells)."""
+    archive = zipfile.ZipFile(io.BytesIO(content))
+    rows = _cells(archive, _first_sheet_path(archive))
+    header = next(rows, None)
+    positions: dict[str, int] = {}
+    for col, text in sorted(header[1].items()) if header else ():
+        positions.setdefault(header_name(text), col)
+    wanted = [positions.get(c) for c in columns]
+    decoded = []
+    for row_no, values in rows:
+        cells = [None if p is None else values.get(p) for p in wanted]
+        decoded.append((row_no, *[None if v is None or v in MISSING_MARKERS else v for v in cells]))
+    return [c for c in columns if c not in positions], decoded
+
+
 def decode_workbook(path: str, content: bytes, columns: Sequence[str] = ORDER_COLUMNS) -> list[tuple]:
     """Rows of the first sheet as (path, row_no, *columns, error).
 
@@ -155,25 +172,24 @@ def decode_workbook(path: str, content: bytes, columns: Sequence[str] = ORDER_CO
     breaks anywhere gives one row with the error text and no data rows.
     """
     try:
-        archive = zipfile.ZipFile(io.BytesIO(content))
-        rows = _cells(archive, _first_sheet_path(archive))
-        header = next(rows, None)
-        if header is None:
-            return []
-        positions: dict[str, int] = {}
-        for col, text in sorted(header[1].items()):
-            positions.setdefault(header_name(text), col)
-        wanted = [positions.get(c) for c in columns]
-        decoded = []
-        for row_no, values in rows:
-            cells = [None if p is None else values.get(p) for p in wanted]
-            cells = [None if v is None or v in MISSING_MARKERS else v for v in cells]
-            decoded.append((path, row_no, *cells, None))
-        return decoded
+        return [(path, *row, None) for row in _first_sheet(content, columns)[1]]
     except Exception as failure:  # whatever a damaged file does to the decoder, it is that file's report
         return [(path, None, *([None] * len(columns)), f"{type(failure).__name__}: {failure}")]
 
 
+def inspect_workbook(path: str, content: bytes, columns: Sequence[str] = ORDER_COLUMNS) -> list[tuple]:
+    """Like :func:`decode_workbook`, with a first row about the workbook
+    itself: (path, no row_no, no cells, error, status, missing_columns,
+    data_rows). Rows follow only if it is accepted."""
+    blank = [None] * len(columns)
+    try:
+        missing, rows = _first_sheet(content, columns)
+    except Exception as failure:  # as above
+        return [(path, None, *blank, f"{type(failure).__name__}: {failure}", "unreadable", None, None)]
+    about = (path, None, *blank, None, "incomplete" if missing else "accepted", sorted(missing), len(rows))
+    return [about, *[(path, *row, None, None, None, None) for row in rows if not missing]]
+
+
 def _arrow_schema(columns: Sequence[str]) -> pa.Schema:
     return pa.schema([("path", pa.string()), ("row_no", pa.int64())] + [(c, pa.string()) for c in columns] + [("error", pa.string())])
 
@@ -183,10 +199,11 @@ def _to_batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, type=f.type) for c, f in zip(columns, schema)], schema=schema)
 
 
-def _decoder(columns: Sequence[str], batch_rows: int = 10_000):
-    """The per-partition function: decode each file of each input batch and
-    stream its rows out in Arrow batches of at most ``batch_rows``."""
-    schema = _arrow_schema(columns)
+def _decoder(columns: Sequence[str], decode_one=decode_workbook, extra: Sequence[tuple[str, pa.DataType]] = (), batch_rows: int = 10_000):
+    """The per-partition function: decode each file of each input batch with
+    ``decode_one``, which may add the ``extra`` columns, and stream its rows
+    out in Arrow batches of at most ``batch_rows``."""
+    schema = pa.schema([*_arrow_schema(columns), *(pa.field(*x) for x in extra)])
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -194,7 +211,7 @@ def _decoder(columns: Sequence[str], batch_rows: int = 10_000):
             for i, path in enumerate(paths):
                 content = batch.column("content")[i].as_py()
                 buffer: list[tuple] = []
-                for row in decode_workbook(path, content, columns):
+                for row in decode_one(path, content, columns):
                     buffer.append(row)
                     if len(buffer) >= batch_rows:
                         yield _to_batch(buffer, schema)
@@ -246,12 +263,33 @@ def read_workbooks(
     return type_cells(decode_landed(files, columns), schema)
 
 
+def _table_files(workbooks: DataFrame) -> DataFrame:
+    """(path, content) of a table of workbooks, spread over the cluster: a
+    table of few megabytes may hold many workbooks. File names may repeat,
+    so the id stands in for the path while decoding."""
+    return spread_input(workbooks.select(F.col("file_id").cast("string").alias("path"), "content"))
+
+
 def decode_workbooks(workbooks: DataFrame, schema: T.StructType = RAW_ORDER_SCHEMA) -> DataFrame:
     """Decode a table of workbooks (file_id, file_name, content): the file,
     its sheet row number, the cells named by ``schema``, typed as declared,
     and ``error`` for a workbook that can't be decoded."""
     columns = [f.name for f in _cell_fields(schema)]
-    # File names may repeat, so the id stands in for the path while decoding.
-    files = workbooks.select(F.col("file_id").cast("string").alias("path"), "content")
-    typed = type_cells(decode_landed(files, columns), schema).withColumn("file_id", F.col("path").cast("bigint")).drop("path")
+    typed = type_cells(decode_landed(_table_files(workbooks), columns), schema).withColumn("file_id", F.col("path").cast("bigint")).drop("path")
     return typed.join(workbooks.select("file_id", "file_name"), "file_id")
+
+
+def inspect_workbooks(workbooks: DataFrame, schema: T.StructType = RAW_ORDER_SCHEMA) -> DataFrame:
+    """One row about every workbook (``status`` set: accepted, incomplete or
+    unreadable, with ``missing_columns``, ``data_rows`` and ``error``), and
+    the typed rows of the accepted ones (``row_no`` set)."""
+    ship_package()
+    columns = [f.name for f in _cell_fields(schema)]
+    extra = [("status", pa.string()), ("missing_columns", pa.list_(pa.string())), ("data_rows", pa.int64())]
+    decoded_as = T.StructType(
+        [*decoded_schema(columns), T.StructField("status", T.StringType()),
+         T.StructField("missing_columns", T.ArrayType(T.StringType())), T.StructField("data_rows", T.LongType())]
+    )
+    decoded = _table_files(workbooks).mapInArrow(_decoder(columns, inspect_workbook, extra), decoded_as)
+    typed = [F.col(f.name).try_cast(f.dataType).alias(f.name) for f in _cell_fields(schema)]
+    return decoded.select(F.col("path").cast("bigint").alias("file_id"), "row_no", *typed, "error", "status", "missing_columns", "data_rows")

@@ -215,6 +215,7 @@ def start_silver_incremental(
     available_now: bool = True,
     spread: bool = True,
     spread_partitions: int | None = None,
+    after_batch: Callable[[int], None] | None = None,
 ) -> StreamingQuery:
     """Stream purchase-order rows from ``orders_source`` and append each new
     distinct cleaned record to the incremental Silver under ``root``.
@@ -225,6 +226,8 @@ def start_silver_incremental(
     cleaning; without it the source's own splits are kept.
 
     Late uploads of old orders are compared with all earlier records too.
+    ``after_batch`` is called with the number of each stored micro-batch,
+    before it counts as done; after a failure it may be called again.
     """
     reader = spark.readStream.schema(RAW_ORDER_SCHEMA)
     if files_per_trigger:
@@ -234,6 +237,8 @@ def start_silver_incremental(
         if spread:
             batch = batch.repartition(spread_partitions or spark.sparkContext.defaultParallelism)
         append_new_records(batch, aliases, root, epoch, literal)
+        if after_batch:
+            after_batch(epoch)
 
     writer = reader.parquet(orders_source).writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -277,3 +282,8 @@ def _stored_batches(spark: SparkSession, root: str) -> DataFrame:
 def read_incremental_silver(spark: SparkSession, root: str) -> DataFrame:
     """The incremental Silver: every micro-batch's new records."""
     return _stored_batches(spark, root).select(*SILVER_COLUMNS)
+
+
+def read_incremental_batch(spark: SparkSession, root: str, epoch: int) -> DataFrame:
+    """The Silver records that micro-batch ``epoch`` was the first to bring."""
+    return _stored_batches(spark, root).where(F.col("epoch") == epoch).select(*SILVER_COLUMNS)

@@ -102,3 +102,48 @@ def test_read_workbooks_with_declared_schema(spark, tmp_path):
     df = read_workbooks(spark, str(tmp_path), schema)
     assert df.columns == ["path", "row_no", "order_id", "unit_cost", "error"]
     assert sorted((r.order_id, r.unit_cost) for r in df.collect()) == [("PO-1", 2.75), ("PO-2", None)]
+
+
+def _simple_workbook(header: list[str], rows: list[list[str]]) -> bytes:
+    """A made-up workbook of text cells."""
+    line = lambda cells: "<row>" + "".join(f'<c t="inlineStr"><is><t xml:space="preserve">{x}</t></is></c>' for x in cells) + "</row>"
+    out = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(_workbook())) as old, zipfile.ZipFile(out, "w") as new:
+        for name in old.namelist():
+            sheet = f"<worksheet {NS}><sheetData>{''.join(map(line, [header, *rows] if header else []))}</sheetData></worksheet>"
+            new.writestr(name, sheet if name.endswith("sheet1.xml") else old.read(name))
+    return out.getvalue()
+
+
+def test_intake_accepts_complete_workbooks_only(spark, workdir):
+    from procura.plans.intake import accepted_orders, take_in_workbooks
+    from procura.schemas import ORDER_COLUMNS
+
+    header = [f" {c.upper().replace('_', ' ')} " for c in ORDER_COLUMNS]
+    row = ["PO-1", *["x"] * (len(header) - 1)]
+    whole = _simple_workbook([*header, "Extra", "ORDER ID"], [row, row])
+    two_spaces = ["Unit  Cost" if "UNIT COST" in h else h for h in header if "REMARKS" not in h]
+    # Made-up damage: a sheet that ends in the middle of a row, and a file cut off.
+    damaged = _simple_workbook(header, [row, ["</t></broken>"]])
+    files = [
+        (1, "a.xlsx", whole, "accepted", [], 2), (2, "a.xlsx", _simple_workbook(two_spaces, [row[2:]]), "incomplete", ["remarks", "unit_cost"], 1),
+        (3, "cut.xlsx", whole[: len(whole) // 2], "unreadable", None, None), (4, "damaged.xlsx", damaged, "unreadable", None, None),
+        (5, "no rows.xlsx", _simple_workbook(header, []), "accepted", [], 0),
+        (6, "blank.xlsx", _simple_workbook([], []), "incomplete", sorted(ORDER_COLUMNS), 0),
+    ]
+    workbooks = spark.createDataFrame([f[:3] for f in files], "file_id long, file_name string, content binary")
+    report = take_in_workbooks(workbooks, workdir)
+    assert {tuple(map(lambda v: tuple(v) if isinstance(v, list) else v, r)) for r in report.collect()} == {
+        (i, name, status, None if missing is None else tuple(missing), rows) for i, name, _, status, missing, rows in files
+    }
+    orders = accepted_orders(spark, workdir)
+    assert [(r.file_id, r.order_id, r.quantity_ordered) for r in orders.collect()] == [(1, "PO-1", None)] * 2
+    quarantined = {r.file_id: r for r in spark.read.parquet(f"{workdir}/quarantined_workbooks").collect()}
+    assert set(quarantined) == {2, 3, 4, 6} and quarantined[3].error.startswith("BadZipFile") and quarantined[2].missing_columns == ["remarks", "unit_cost"]
+
+
+def test_intake_of_no_workbooks(spark, workdir):
+    from procura.plans.intake import accepted_orders, take_in_workbooks
+
+    none = spark.createDataFrame([], "file_id long, file_name string, content binary")
+    assert take_in_workbooks(none, workdir).count() == 0 and accepted_orders(spark, workdir).count() == 0
