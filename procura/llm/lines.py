@@ -63,8 +63,9 @@ def drop_site_boilerplate(
     ``dropped_lines``, the lines taken out, in order. Pages without a site
     form a site of their own. Null texts stay null; a text made of
     boilerplate alone becomes empty. Repeated rows and all other columns
-    are kept as they are.
+    are kept as they are; a column ``dropped_lines`` is replaced.
     """
+    docs = docs.drop("dropped_lines")
     lines = F.split(F.col(text_column), "\n")
     texts = docs.where(F.col(text_column).isNotNull()).select(
         F.coalesce(F.xxhash64(F.col(site_column)), F.lit(0)).alias("site"), F.xxhash64(F.col(site_column), F.col(text_column)).alias("page"),

@@ -222,7 +222,8 @@ def pack_documents(
         definition = file.read()
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     rows = tokenize_pieces(texts, definition, end_id, capacity)
-    rows = store(rows if keep_ids else rows.drop("ids"), "token-pieces")
+    stored = store(rows.withColumn("piece", F.monotonically_increasing_id()) if keep_ids else rows.drop("ids"), "token-pieces")
+    rows = stored.drop("ids")
     histogram = {x["length"]: x["n"] for x in rows.groupBy("length").agg(F.count("*").alias("n")).collect()}
     placed = shortest_pack_first(histogram, capacity)
     keys = (placed[:, 0] << 44) + placed[:, 1] if len(placed) else np.zeros(0, np.int64)
@@ -241,5 +242,10 @@ def pack_documents(
 
     ranked = _ranked(rows)
     schema = ranked.drop("rank").schema.add("sequence_id", "long").add("offset", "long")
-    columns = ["start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", *["ids"] * keep_ids]
-    return ranked.mapInArrow(place, schema).select(F.col("id").alias(id_column), *columns)
+    packed = ranked.mapInArrow(place, schema)
+    columns = ["start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
+    if keep_ids:
+        # Only now do the token ids move, once, past a hash table of the small rows.
+        packed = stored.select("piece", "ids").join(packed.hint("shuffle_hash"), "piece")
+        columns.append("ids")
+    return packed.select(F.col("id").alias(id_column), *columns)

@@ -187,11 +187,12 @@ def train_quality(
 def score_quality(
     docs: DataFrame, model: AttentionModel | None, text_column: str = "text", score_column: str = "score"
 ) -> DataFrame:
-    """Add the score (0 to 1, higher is better) to every row; all columns are kept.
+    """Add the score (0 to 1, higher is better) to every row; all other columns are kept.
 
     Null and empty texts are scored as one empty passage. Without a model
     every score is 1.
     """
+    docs = docs.drop(score_column)
 
     def work(batches):
         for piece in pieces(batches, text_column):

@@ -54,14 +54,17 @@ def write_shards(
         return table.take(pa.array(order)).append_column("place", pa.array(np.arange(len(table))))
 
     schema = T.StructType([*rows.schema, T.StructField("place", T.LongType())])
-    rows.groupBy("shard", "bucket").applyInArrow(shuffled, schema).sortWithinPartitions(
+    # A task per bucket, so that no task has to hold several.
+    rows.repartition(shards * buckets, "shard", "bucket").groupBy("shard", "bucket").applyInArrow(shuffled, schema).sortWithinPartitions(
         "shard", "bucket", "place"
     ).write.partitionBy("shard").parquet(path)
 
 
-def read_shards(spark: SparkSession, path: str) -> DataFrame:
-    """The written records with their ``shard`` and ``slot``, the position in the shard from 0."""
-    rows = spark.read.parquet(path)
+def read_shards(spark: SparkSession, path: str, id_type: str = "long") -> DataFrame:
+    """The written records with their ``shard`` and ``slot``, the position in
+    the shard from 0; ``id_type`` is the type of the keys. No rows if an
+    empty table was written."""
+    rows = spark.read.schema(f"id {id_type}, text string, bucket int, place long, shard int").parquet(path)
     before = Window.partitionBy("shard").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     bases = rows.groupBy("shard", "bucket").agg(F.count("*").alias("n")).select(
         "shard", "bucket", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("base")

@@ -44,6 +44,8 @@ def write_archives(
 ) -> None:
     """Write one record per page, in archives of about ``archive_bytes``.
 
+    Every task writes the pages that it reads, so no payload is shuffled
+    unless the list of revisits is too long to be broadcast.
     Of pages with equal payloads of at least ``least_revisit_bytes`` the one
     with the largest id is a response and the others are revisits of it,
     without a payload. A null payload is empty. A page without an id is
@@ -55,7 +57,7 @@ def write_archives(
     size = F.octet_length("payload").cast("long")
     keys = store(rows.select("id", F.sha2("payload", 256).alias("same"), size.alias("bytes")), "payload-keys")
     total = keys.agg(F.sum("bytes"), F.count("*")).first()
-    archives = max(1, -(-((total[0] or 0) + 500 * total[1]) // archive_bytes))
+    per_archive = max(1, archive_bytes * total[1] // ((total[0] or 0) + 500 * total[1] or 1))
     last = store(
         keys.where(F.col("bytes") >= least_revisit_bytes).groupBy("same").agg(F.max("id").alias("original"), F.count("*").alias("n")).where("n > 1").drop("n"),
         "payload-originals",
@@ -74,7 +76,7 @@ def write_archives(
     record = F.concat(
         F.lit("WARC/1.1\r\n"), header("WARC-Type", F.when(again, F.lit("revisit")).otherwise(F.lit("response"))),
         header("WARC-Record-ID", urn(F.col("id"))),
-        header("WARC-Date", F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
+        header("WARC-Date", F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         header("WARC-Target-URI", F.regexp_replace("url", r"[\x00-\x20]+", "%20")),
         header("WARC-Payload-Digest", F.concat(F.lit("sha1:"), base32_sha1(F.col("payload")))),
         header("WARC-Refers-To", F.when(again, urn(F.col("original")))),
@@ -83,8 +85,8 @@ def write_archives(
     )
     (
         rows.withColumn("same", F.sha2("payload", 256)).join(revisits, ["id", "same"], "left")
-        .withColumn("block", block).select(record.alias("record"), F.xxhash64("id").alias("at"))
-        .repartition(archives, "at").select("record").write.option("lineSep", "\r\n\r\n").text(path)
+        .withColumn("block", block).select(record.alias("record"))
+        .write.option("maxRecordsPerFile", per_archive).option("lineSep", "\r\n\r\n").text(path)
     )
 
 
@@ -142,19 +144,21 @@ def _member(data: bytes, at: int) -> tuple[bytes, int]:
 
 
 def read_records(data: bytes) -> Iterator[dict]:
-    """All sound records of an archive and, between them, the gaps: rows with ``gap``, the reason."""
+    """All sound records of an archive and, between them, the gaps: rows with ``gap``, the reason.
+
+    ``start`` and ``end`` are places in ``data``. Records and gaps of one
+    gzip member, which may hold many, all have the place of that member.
+    """
     at, lost, reason = 0, None, ""
     while at < len(data):
-        zipped = data.startswith(_MEMBER, at)
         try:
-            if zipped:
+            if data.startswith(_MEMBER, at):
                 member, end = _member(data, at)
-                fields, begin, stop = _parse(member, 0)
-                row = _row(fields, member[begin:stop])
+                rows = read_records(member)
             else:
                 fields, begin, stop = _parse(data, at)
                 end = stop + 4
-                row = _row(fields, data[begin:stop])
+                rows = [_row(fields, data[begin:stop])]
         except ValueError as error:
             if lost is None:
                 lost, reason = at, str(error)
@@ -164,7 +168,8 @@ def read_records(data: bytes) -> Iterator[dict]:
         if lost is not None:
             yield {"start": lost, "end": at, "gap": reason}
             lost = None
-        yield {"start": at, "end": end, **row}
+        for row in rows:
+            yield {**row, "start": at, "end": end}
         at = end
     if lost is not None:
         yield {"start": lost, "end": len(data), "gap": reason}
@@ -174,8 +179,9 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """Every record and every quarantined gap of the archives under ``path``.
 
     Records have a null ``gap``; gaps have the reason there, the byte range
-    ``start`` to ``end`` and nothing else. Plain archives and archives with
-    a gzip member per record are read. An empty file has no rows.
+    ``start`` to ``end`` and nothing else. Plain and gzipped archives are
+    read, with one or many records per gzip member. An empty file has no
+    rows. Each archive is held in memory while it is read.
     """
 
     def work(batches):

@@ -54,6 +54,16 @@ def test_reader_goes_on_after_damage_and_reports_the_gap():
     assert list(read_records(b"")) == []
 
 
+def test_reader_finds_every_record_of_a_gzip_member():
+    records = [_record(f"r{i}", b"body %d" % i) for i in range(5)]
+    # Made-up damage: the third record of the second member has no length.
+    broken = [*records[:2], records[2].replace(b"Content-Length", b"Content"), *records[3:]]
+    data = gzip.compress(b"".join(records)) + gzip.compress(b"".join(broken))
+    rows = list(read_records(data))
+    assert [r.get("record_id") for r in rows] == ["r0", "r1", "r2", "r3", "r4", "r0", "r1", None, "r3", "r4"]
+    assert rows[7]["gap"] == "no content length" and {(r["start"], r["end"]) for r in rows} == {(0, rows[5]["start"]), (rows[5]["start"], len(data))}
+
+
 def test_page_text_is_the_article_alone():
     page = (
         "<html><head><title>no</title><script>var a='</p>'</script></head><body><header>Site</header><nav><li>menu</nav>"
