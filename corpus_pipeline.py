@@ -15,7 +15,7 @@ from procura.sources.tables import table_path
 
 
 # Numbers the rows from the first stage on: ids may be missing or repeated.
-ROW = "corpus_row"
+ROW = "__corpus_row"
 
 
 def _without(docs: DataFrame, rows: DataFrame) -> DataFrame:
