@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from procura.operators import aggregates, checks, cleaning, headers, model, provenance, reports, timelines
+from procura.operators import aggregates, checks, cleaning, headers, model, provenance, reports, suggestions, timelines
 from procura.operators.checks import GateError
 from procura.operators.enrich import add_delivery_measures
 from procura.operators.headers import MissingColumnsError
@@ -24,6 +24,7 @@ from procura.sources.layers import layer_path, path_exists, read_layer, write_la
 from procura.sources.tables import read_inputs, read_name_aliases, read_upload_files, table_glob, table_path
 from procura.sources.workbooks import decode_workbooks
 from procura.streaming import gold as streaming_gold
+from procura.streaming import lead_times
 from procura.streaming import uploads as streaming
 
 _KEY = ["file_id", "row_no"]
@@ -275,6 +276,11 @@ def orphan_keys(spark: SparkSession, root: str) -> DataFrame:
     return checks.orphan_keys(model.fact_procurement(silver), dims)
 
 
+def alias_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    """Canonical names close to spellings that the alias list doesn't cover."""
+    return suggestions.alias_suggestions(*read_inputs(spark, root))
+
+
 # Uploads and records over time --------------------------------------------
 
 
@@ -497,3 +503,13 @@ def gold_incremental(spark: SparkSession, root: str) -> DataFrame:
         spark, table_glob(root, "purchase_orders"), aliases, out, f"{out}/_checkpoints/incremental"
     ).awaitTermination()
     return streaming_gold.shared_measures(spark, out)
+
+
+def lead_time_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    """The usual and the cautious lead time of every supplier, from the stream of purchase-order rows."""
+    _, aliases = read_inputs(spark, root)
+    out = run_folder(spark, "lead-times")
+    lead_times.start_lead_times(
+        spark, table_glob(root, "purchase_orders"), aliases, out, f"{out}/_checkpoints/incremental"
+    ).awaitTermination()
+    return lead_times.read_lead_times(spark, out)

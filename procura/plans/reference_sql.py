@@ -635,6 +635,14 @@ lines AS (
 )
 SELECT warehouse_id, day, ordered_lines""", 1)
 
+LEAD_TIME_PERCENTILES = with_silver("""
+SELECT supplier_id, CAST(count(*) AS BIGINT) AS lead_times,
+  min(lead_time_days) FILTER (WHERE place >= 0.5) AS p50_days, min(lead_time_days) FILTER (WHERE place >= 0.9) AS p90_days
+FROM (
+  SELECT supplier_id, lead_time_days, cume_dist() OVER (PARTITION BY supplier_id ORDER BY lead_time_days) AS place
+  FROM silver WHERE lead_time_days IS NOT NULL)
+GROUP BY supplier_id""")
+
 SPEND_SUBTOTALS = with_silver("""
 SELECT supplier_country, category, order_month, grouping(supplier_country) = 1 AS all_countries, grouping(category) = 1 AS all_categories,
   grouping(order_month) = 1 AS all_months, CAST(count(DISTINCT order_id) AS BIGINT) AS total_orders, coalesce(sum(procurement_cost), 0.0) AS procurement_cost
@@ -702,4 +710,5 @@ REFERENCE_SQL = {
     "unit_cost_changes": UNIT_COST_CHANGES,
     "open_deliveries": OPEN_DELIVERIES,
     "spend_subtotals": SPEND_SUBTOTALS,
+    "lead_time_percentiles": LEAD_TIME_PERCENTILES,
 }
