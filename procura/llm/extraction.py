@@ -15,6 +15,7 @@ from __future__ import annotations
 import html
 import re
 import zlib
+from collections import Counter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -51,14 +52,24 @@ _WORD = re.compile(r"[a-z]+")
 # Numbers in a class or id, as in post-123, tell pages apart and not branches.
 _NUMBER = re.compile(r"\d{2,}")
 
-# Path in the site's tree, in an article, named as noise, text, share of the text in links.
-Block = tuple[str, bool, bool, str, float]
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+
+# Path in the site's tree (as a checksum), in an article, named as noise, text,
+# share of the text in links, and for a heading the number of the block it introduces.
+Block = tuple[int, bool, bool, str, float, int | None]
 
 
 def page_blocks(page: str) -> list[Block]:
-    """The text blocks of a page in order."""
+    """The text blocks of a page in order.
+
+    Time and memory grow with the page's length, however deep its elements
+    are nested and whether or not its tags are closed.
+    """
     blocks: list[Block] = []
-    stack: list[tuple[str, str, bool, bool]] = []  # name, path, in article, noise
+    stack: list[tuple[str, int, bool, bool]] = []  # name, path, in article, noise
+    opened: Counter[str] = Counter()  # names on the stack
+    headings: list[tuple[int, int]] = []  # block and depth of headings that have introduced nothing yet
+    introduced: dict[int, int] = {}
     parts: list[str] = []
     in_link, linked = False, 0
 
@@ -70,23 +81,36 @@ def page_blocks(page: str) -> list[Block]:
         parts.clear()
         text = " ".join((html.unescape(text) if "&" in text else text).split())
         if text:
-            _, path, article, noise = stack[-1] if stack else ("", "", False, False)
-            blocks.append((path, article, noise, text, share))
+            name, path, article, noise = stack[-1] if stack else ("", 0, False, False)
+            if name in HEADINGS:
+                headings.append((len(blocks), len(stack) - 1))
+            else:
+                introduced.update((heading, len(blocks)) for heading, _ in headings)
+                headings.clear()
+            blocks.append((path, article, noise, text, share, None))
 
     def close(names: set[str], scopes: set[str]) -> None:
+        if not any(opened[name] for name in names):
+            return
         for i in range(len(stack) - 1, -1, -1):
             if stack[i][0] in names:
+                opened.subtract(x[0] for x in stack[i:])
                 del stack[i:]
+                while headings and headings[-1][1] > i:
+                    headings.pop()
                 return
             if stack[i][0] in scopes:
                 return
 
-    at = 0
-    while tag := _TAG.search(page, at):
+    # No tag ends after the last ">", so unclosed ones aren't searched for their end again and again.
+    at, last = 0, page.rfind(">") + 1
+    while tag := _TAG.search(page, at, last):
         if tag.start() > at:
             parts.append(page[at : tag.start()])
             linked += in_link * (tag.start() - at)
         at = tag.end()
+        if tag[0].startswith("<!--") and not tag[0].endswith("-->"):
+            at = len(page)
         name = tag[2].lower() if tag[2] else ""
         if not name:
             continue
@@ -103,7 +127,7 @@ def page_blocks(page: str) -> list[Block]:
                     label += "." + ".".join(_NUMBER.sub("0", named).split())
                     words.update(_WORD.findall(named))
         if name in INLINE and not words & NOISE:
-            if not (tag[1] and any(x[0] == name for x in stack)):
+            if not (tag[1] and opened[name]):
                 continue
         if name in VOID:
             if name == "hr":
@@ -123,29 +147,31 @@ def page_blocks(page: str) -> list[Block]:
             close({"p"}, SCOPES)
         if name in ENDS:
             close(ENDS[name], SCOPES)
-        _, path, article, noise = stack[-1] if stack else ("", "", False, False)
+        _, path, article, noise = stack[-1] if stack else ("", 0, False, False)
         article = article or name in ("article", "main") or role == "main"
         noise = (
             noise or name in ASIDE or role in ROLES or bool(words & NOISE)
             or (not article and (name == "header" or bool(words & PAGE_HEAD)))
         )
-        stack.append((name, f"{path}/{name}{label}", article, noise))
+        stack.append((name, zlib.crc32(f"/{name}{label}".encode(), path), article, noise))
+        opened[name] += 1
     if at < len(page):
         parts.append(page[at:])
     flush()
-    return blocks
+    return [(*block[:-1], introduced.get(i)) for i, block in enumerate(blocks)]
 
 
 def main_text(blocks: list[Block], templates: set[int], content: set[int] = frozenset()) -> str:
     """The blocks that belong to the article, one per line.
 
     ``templates`` are the paths to leave out, ``content`` those to keep
-    although their names hint at noise.
+    although their names hint at noise. A heading in an article stays with
+    the block it introduces, though many articles may use the same one.
     """
+    stays = [path in content if noise else path not in templates for path, _, noise, *_ in blocks]
     kept = []
-    for path, article, noise, text, _ in blocks:
-        key = zlib.crc32(path.encode())
-        if key in content if noise else key not in templates:
+    for (_, article, noise, text, _, introduces), own in zip(blocks, stays, strict=True):
+        if own or (article and not noise and introduces is not None and stays[introduces]):
             kept.append((article, text))
     if any(article for article, _ in kept):
         kept = [x for x in kept if x[0]]
@@ -159,8 +185,8 @@ def _branches(page: str) -> list[tuple[int, int, bool, int, int, int]]:
     """
     seen: dict[tuple[int, bool], tuple[int, int, float]] = {}
     whole, length = {False: 0, True: 0}, {False: 0, True: 0}
-    for path, _, noise, text, share in page_blocks(page):
-        data, key = text.encode(), (zlib.crc32(path.encode()), noise)
+    for path, _, noise, text, share, _ in page_blocks(page):
+        data, key = text.encode(), (path, noise)
         crc, size, links = seen.get(key, (0, 0, 0.0))
         seen[key] = zlib.crc32(data, crc), size + len(text), links + share * len(text)
         whole[noise], length[noise] = zlib.crc32(data, whole[noise]), length[noise] + len(text)

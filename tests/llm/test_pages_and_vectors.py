@@ -5,9 +5,13 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import time
+import tracemalloc
 
 import numpy as np
 
+import pytest
+
 from procura.llm.embeddings import near_duplicate_vectors
 from procura.llm.extraction import extract_main_text, main_text, page_blocks
 from procura.llm.warc import read_archives, read_records, write_archives
@@ -82,6 +86,27 @@ def test_site_template_without_labels_is_removed(spark):
     assert got == {i: f"Story thing{i} about thing{i}\nIt ended thing{i}." for i in range(8)} | {90: "", 91: ""}
 
 
+def test_headings_that_many_articles_share_stay(spark):
+    page = (
+        "<body><article><h1>Cake {0}</h1><h2>Ingredients</h2><ul><li>flour {0}</li></ul><section><h2>Steps</h2><p>Bake {0} for {0} minutes, then wait.</p></section>"
+        "<div class=x><h3>Our channels</h3><p>Follow us</p></div></article>"
+    )
+    rows = [(i, f"http://a.example/{i}", page.format(i)) for i in range(20)]
+    got = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"Cake {i}\nIngredients\nflour {i}\nSteps\nBake {i} for {i} minutes, then wait." for i in range(20)}
+
+
+@pytest.mark.parametrize("part", ["<div>", "<a ", "<div></ul>", "<b class=ad>x</i>", "<!-- ", "<p><li>"])
+def test_odd_pages_take_time_by_their_length(part):
+    """Made-up pages of 300 kB whose tags are nested or never closed."""
+    started, page = time.process_time(), "<p>first</p>" + part * (300_000 // len(part)) + "last"
+    tracemalloc.start()
+    blocks = page_blocks(page)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert blocks[0][3] == "first" and time.process_time() - started < 30 and peak < 100 << 20
+
+
 def test_importance_decides_inside_articles_and_names_only_hint(spark):
     page = (
         "<body class='no-sidebar p{0}'><article id=post-{0}><div class=x1><p>Follow our channel</p></div><h1>Title {0}</h1>"
