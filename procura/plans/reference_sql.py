@@ -565,10 +565,7 @@ GOLD_INCREMENTAL = with_fact(" UNION ALL ".join(
     )
 ))
 
-SPEND_RESTATEMENTS = with_cleaned(f"""
-SELECT order_month, upload_month, new_records, added_cost,
-  (SELECT sum(e.added_cost) FROM added e WHERE e.order_month = a.order_month AND e.upload_month <= a.upload_month) AS cost_so_far
-FROM added a""").replace("\nSELECT order_month, upload_month", f""",
+SPEND_RESTATEMENTS = with_cleaned(f""",
 arrived AS (
   SELECT {_ORDER_LIST}, min(u.uploaded_at) AS arrived_at FROM cleaned c JOIN upload_files u USING (file_id)
   WHERE order_date IS NOT NULL GROUP BY {_ORDER_LIST}
@@ -578,7 +575,9 @@ added AS (
     CAST(count(*) AS BIGINT) AS new_records, coalesce(sum(CAST(quantity_received * unit_cost AS DOUBLE)), 0.0) AS added_cost
   FROM arrived GROUP BY ALL
 )
-SELECT order_month, upload_month""", 1)
+SELECT order_month, upload_month, new_records, added_cost,
+  (SELECT sum(e.added_cost) FROM added e WHERE e.order_month = a.order_month AND e.upload_month <= a.upload_month) AS cost_so_far
+FROM added a""")
 
 # Every cleaned row once per dimension, with its id, name and detail.
 _DIMENSION_ROWS = """(
@@ -620,20 +619,19 @@ ASOF LEFT JOIN (
 ON s.product_id = d.pid AND CAST(s.order_date AS DATE) > d.day
 WHERE product_id IS NOT NULL AND order_date IS NOT NULL AND unit_cost > 0""")
 
-OPEN_DELIVERIES = with_silver("""
+OPEN_DELIVERIES = with_silver(""",
+lines AS (
+  SELECT warehouse_id, CAST(order_date AS DATE) AS ordered, CAST(actual_delivery AS DATE) AS delivered FROM silver
+  WHERE order_date IS NOT NULL AND order_status IS DISTINCT FROM 'Cancelled'
+    AND coalesce(CAST(actual_delivery AS DATE) >= CAST(order_date AS DATE), order_status IS DISTINCT FROM 'Delivered')
+)
 SELECT warehouse_id, day, ordered_lines, delivered_lines,
   (SELECT CAST(count(*) AS BIGINT) FROM lines l WHERE l.warehouse_id IS NOT DISTINCT FROM c.warehouse_id
     AND l.ordered <= c.day AND coalesce(l.delivered > c.day, true)) AS open_lines
 FROM (
   SELECT warehouse_id, day, CAST(sum(o) AS BIGINT) AS ordered_lines, CAST(sum(d) AS BIGINT) AS delivered_lines
   FROM (SELECT warehouse_id, ordered AS day, 1 AS o, 0 AS d FROM lines
-    UNION ALL SELECT warehouse_id, delivered, 0, 1 FROM lines WHERE delivered IS NOT NULL) GROUP BY ALL) c""").replace("\nSELECT warehouse_id, day, ordered_lines", """,
-lines AS (
-  SELECT warehouse_id, CAST(order_date AS DATE) AS ordered, CAST(actual_delivery AS DATE) AS delivered FROM silver
-  WHERE order_date IS NOT NULL AND order_status IS DISTINCT FROM 'Cancelled'
-    AND coalesce(CAST(actual_delivery AS DATE) >= CAST(order_date AS DATE), order_status IS DISTINCT FROM 'Delivered')
-)
-SELECT warehouse_id, day, ordered_lines""", 1)
+    UNION ALL SELECT warehouse_id, delivered, 0, 1 FROM lines WHERE delivered IS NOT NULL) GROUP BY ALL) c""")
 
 LEAD_TIME_PERCENTILES = with_silver("""
 SELECT supplier_id, CAST(count(*) AS BIGINT) AS lead_times,
