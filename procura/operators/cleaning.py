@@ -124,6 +124,13 @@ def deduplicate(df: DataFrame, columns: Sequence[str] = ORDER_COLUMNS) -> DataFr
     return df.select(*columns).distinct()
 
 
+def without_records(df: DataFrame, others: DataFrame, columns: Sequence[str] = ORDER_COLUMNS) -> DataFrame:
+    """The rows of ``df`` whose values in ``columns`` no row of ``others`` has (nulls equal)."""
+    record = F.struct(*columns)
+    known = others.select(F.xxhash64(*columns).alias("_known_hash"), record.alias("_known"))
+    return df.join(known, (F.xxhash64(*columns) == F.col("_known_hash")) & (record == F.col("_known")), "left_anti")
+
+
 def canonicalize_suppliers(df: DataFrame, aliases: DataFrame, literal: bool = False) -> DataFrame:
     return canonicalize_names(df, aliases, {"supplier_name": "supplier"}, literal)
 

@@ -8,8 +8,9 @@ session's shared checkpoint folder and return what they wrote, read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from procura.operators import aggregates, checks, cleaning, headers, model, provenance, reports, suggestions, timelines
+from procura.operators import aggregates, checks, cleaning, duplicates, headers, model, provenance, reports, suggestions, timelines
 from procura.operators.checks import GateError
 from procura.operators.enrich import add_delivery_measures
 from procura.operators.headers import MissingColumnsError
@@ -18,13 +19,14 @@ from procura.plans import gold
 from procura.plans.intake import take_in_workbooks
 from procura.plans.refresh import full_refresh as run_full_refresh
 from procura.plans.silver import build_silver, write_silver, write_silver_from_workbooks
+from procura.plans.withdrawal import withdraw_uploads
 from procura.schemas import ALIAS_KINDS, DATE_COLUMNS, DEFAULTS, FLAG_COLUMNS, GOLD_TABLES, MEASURE_COLUMNS, TEXT_COLUMNS
 from procura.session import run_folder
 from procura.sources.layers import layer_path, path_exists, read_layer, write_layer
 from procura.sources.tables import read_inputs, read_name_aliases, read_upload_files, table_glob, table_path
 from procura.sources.workbooks import decode_workbooks
 from procura.streaming import gold as streaming_gold
-from procura.streaming import lead_times
+from procura.streaming import lead_times, sessions
 from procura.streaming import uploads as streaming
 
 _KEY = ["file_id", "row_no"]
@@ -385,6 +387,19 @@ def order_status_distribution(spark: SparkSession, root: str) -> DataFrame:
     return reports.order_status_distribution(_fact(spark, root))
 
 
+# Suppliers and lines held more than once ------------------------------------
+
+
+def supplier_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Supplier ids that share names, directly or through others, with the cost of each group."""
+    return duplicates.supplier_groups(_silver(spark, root))
+
+
+def double_counted_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Orders with less complete copies of a line, their number and the cost counted twice."""
+    return duplicates.double_counted_lines(_silver(spark, root))
+
+
 # Publishing jobs ----------------------------------------------------------
 
 
@@ -445,6 +460,15 @@ def full_refresh(spark: SparkSession, root: str) -> DataFrame:
     return _report(spark, report.row_counts, ["silver", *gold.DIMENSION_BUILDERS, "fact_procurement", *gold.AGGREGATE_BUILDERS])
 
 
+def withdraw_upload(spark: SparkSession, root: str) -> DataFrame:
+    """The four Gold aggregates after the latest upload was taken out of Silver and Gold again."""
+    raw, aliases = read_inputs(spark, root)
+    out = _with_silver(spark, root, "withdraw-upload")
+    gold.write_gold(read_layer(spark, out, "silver"), out)
+    latest = _uploads(spark, root).orderBy(F.desc("uploaded_at"), F.desc("file_id")).first()
+    withdraw_uploads(raw, aliases, out, [latest.file_id] if latest else [])
+    return streaming_gold.shared_measures(spark, out)
+
 
 # Streaming ----------------------------------------------------------------
 
@@ -513,3 +537,10 @@ def lead_time_percentiles(spark: SparkSession, root: str) -> DataFrame:
         spark, table_glob(root, "purchase_orders"), aliases, out, f"{out}/_checkpoints/incremental"
     ).awaitTermination()
     return lead_times.read_lead_times(spark, out)
+
+
+def stream_user_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Every user's sessions, from the stream of events; 30 minutes without an event end a session."""
+    out = run_folder(spark, "user-sessions")
+    sessions.start_user_sessions(spark, table_glob(root, "events"), out, f"{out}/_checkpoints/events").awaitTermination()
+    return sessions.read_user_sessions(spark, out)

@@ -6,6 +6,7 @@ leaves the previously published tables untouched.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -81,6 +82,14 @@ def publish_aggregates(fact: DataFrame, root: str) -> dict[str, int]:
     return write_layers({name: build(fact) for name, build in AGGREGATE_BUILDERS.items()}, root)
 
 
+def write_gold(silver: DataFrame, root: str, fact_partition_by: Sequence[str] = ()) -> None:
+    """Replace the nine Gold tables with those of ``silver``, without gates."""
+    tables = {name: build(silver) for name, build in DIMENSION_BUILDERS.items()}
+    tables["fact_procurement"] = model.fact_procurement(silver)
+    write_layers(tables, root, partition_by={"fact_procurement": fact_partition_by})
+    publish_aggregates(read_layer(silver.sparkSession, root, "fact_procurement"), root)
+
+
 def gated_dimensions(silver: DataFrame) -> dict[str, DataFrame]:
     """Build the four dimensions, persist the three keyed ones, and gate
     their key uniqueness on those same rows, so the distinct tuples are

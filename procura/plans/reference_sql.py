@@ -3,14 +3,14 @@ independently of the Spark code and used by the tests as a second
 implementation.
 
 Every statement reads the input tables as views named ``purchase_orders``,
-``name_aliases`` and ``upload_files``. Text rules, date parsing, alias
+``name_aliases``, ``upload_files`` and ``events``. Text rules, date parsing, alias
 lookup and the Silver and fact derivations are shared common table
 expressions; each query adds its own final SELECT.
 """
 
 from __future__ import annotations
 
-from procura.schemas import DATE_COLUMNS, FLAG_COLUMNS, ORDER_COLUMNS, TEXT_COLUMNS
+from procura.schemas import DATE_COLUMNS, DEFAULTS, FLAG_COLUMNS, ORDER_COLUMNS, TEXT_COLUMNS
 
 # Whitespace removed around text values: the Unicode White_Space set plus
 # U+001C..U+001F, as one regular-expression character class.
@@ -558,12 +558,15 @@ def _shared_measures(table: str, key: str) -> str:
     )
 
 
-GOLD_INCREMENTAL = with_fact(" UNION ALL ".join(
+_ALL_SHARED_MEASURES = " UNION ALL ".join(
     _shared_measures(*x) for x in (
         ("agg_supplier_performance", "supplier_id"), ("agg_warehouse_performance", "warehouse_id"),
         ("agg_monthly_procurement", "order_month"), ("agg_transport_performance", "transport_mode"),
     )
-))
+)
+GOLD_INCREMENTAL = with_fact(_ALL_SHARED_MEASURES)
+WITHDRAW_UPLOAD = with_fact(_ALL_SHARED_MEASURES, source="""(SELECT * FROM purchase_orders WHERE file_id IS DISTINCT FROM (
+  SELECT file_id FROM upload_files ORDER BY uploaded_at DESC, file_id DESC LIMIT 1))""")
 
 SPEND_RESTATEMENTS = with_cleaned(f""",
 arrived AS (
@@ -647,6 +650,39 @@ SELECT supplier_country, category, order_month, grouping(supplier_country) = 1 A
 FROM (SELECT *, strftime(order_date, '%Y-%m') AS order_month FROM silver)
 GROUP BY CUBE (supplier_country, category, order_month)""")
 
+# Suppliers and lines held more than once ------------------------------------------
+
+SUPPLIER_GROUPS = with_silver(""",
+id_names AS MATERIALIZED (SELECT supplier_id, supplier_name, sum(procurement_cost) AS cost FROM silver WHERE supplier_id IS NOT NULL GROUP BY ALL),
+links AS MATERIALIZED (
+  SELECT DISTINCT a.supplier_id AS a, b.supplier_id AS b FROM id_names a JOIN id_names b USING (supplier_name) WHERE supplier_name != ''),
+reached AS (
+  WITH RECURSIVE reach AS (
+    SELECT DISTINCT supplier_id AS a, supplier_id AS b FROM id_names UNION SELECT r.a, l.b FROM reach r JOIN links l ON r.b = l.a)
+  SELECT a AS supplier_id, min(b) AS group_id, CAST(count(*) AS BIGINT) AS group_size FROM reach GROUP BY a)
+SELECT supplier_id, group_id, group_size, (
+  SELECT coalesce(sum(cost), 0.0) FROM id_names n JOIN reached m USING (supplier_id) WHERE m.group_id = r.group_id) AS group_cost
+FROM reached r""")
+
+_BLANK = {c: f"({{0}}.{c} IS NULL" + (f" OR {{0}}.{c} = '{DEFAULTS[c]}')" if c in DEFAULTS else ")") for c in ORDER_COLUMNS}
+_FILLED_CELLS = " + ".join(f"CAST(NOT {blank} AS INTEGER)" for blank in _BLANK.values())
+
+DOUBLE_COUNTED_LINES = with_silver(f"""
+SELECT order_id, CAST(count(*) AS BIGINT) AS incomplete_copies, coalesce(sum(procurement_cost), 0.0) AS overstated_cost
+FROM silver a
+WHERE EXISTS (SELECT 1 FROM silver b WHERE a.order_id = b.order_id AND {_FILLED_CELLS.format("b")} > {_FILLED_CELLS.format("a")}
+  AND {" AND ".join(f"({blank.format('a')} OR a.{c} IS NOT DISTINCT FROM b.{c})" for c, blank in _BLANK.items())})
+GROUP BY order_id""")
+
+USER_SESSIONS = """
+SELECT user_id, min(ts) AS session_start, max(ts) AS session_end, CAST(count(*) AS BIGINT) AS events
+FROM (
+  SELECT user_id, ts, count(*) FILTER (WHERE starts) OVER (PARTITION BY user_id ORDER BY ts, event_id, event_type, value, props) AS session
+  FROM (
+    SELECT *, coalesce(ts - lag(ts) OVER (PARTITION BY user_id ORDER BY ts, event_id, event_type, value, props) >= INTERVAL 30 MINUTE, true) AS starts
+    FROM (SELECT DISTINCT * FROM events WHERE user_id IS NOT NULL AND ts IS NOT NULL)))
+GROUP BY user_id, session"""
+
 
 REFERENCE_SQL = {
     "normalize_headers": NORMALIZE_HEADERS,
@@ -709,4 +745,8 @@ REFERENCE_SQL = {
     "open_deliveries": OPEN_DELIVERIES,
     "spend_subtotals": SPEND_SUBTOTALS,
     "lead_time_percentiles": LEAD_TIME_PERCENTILES,
+    "withdraw_upload": WITHDRAW_UPLOAD,
+    "supplier_groups": SUPPLIER_GROUPS,
+    "double_counted_lines": DOUBLE_COUNTED_LINES,
+    "stream_user_sessions": USER_SESSIONS,
 }

@@ -112,6 +112,17 @@ ALIAS_SCHEMA = T.StructType(
     ]
 )
 
+EVENT_SCHEMA = T.StructType(
+    [
+        T.StructField("event_id", T.LongType()),
+        T.StructField("ts", T.TimestampNTZType()),
+        T.StructField("user_id", T.LongType()),
+        T.StructField("event_type", T.StringType()),
+        T.StructField("value", T.DoubleType()),
+        T.StructField("props", T.StringType()),
+    ]
+)
+
 # Data-quality flags in Silver column order.
 FLAG_COLUMNS = [
     "quantity_issue",

@@ -11,7 +11,7 @@ import duckdb
 import pandas as pd
 from pyspark.sql import DataFrame
 
-INPUT_TABLES = ("purchase_orders", "name_aliases", "upload_files")
+INPUT_TABLES = ("purchase_orders", "name_aliases", "upload_files", "events")
 
 
 def _norm(value):
