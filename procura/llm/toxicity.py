@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from procura.llm.frames import hashed_share, pieces
+from procura.llm.frames import hashed_share, pieces, store
 from procura.llm.words import ALPHANUMERIC, hash_words, mix
 
 BUCKETS = 1 << 20
@@ -45,33 +45,50 @@ class PositiveUnlabelledModel:
         return 1 / (1 + np.exp(-np.clip(sums[offsets[1:]] - sums[offsets[:-1]] + self.bias, -500, 500)))
 
 
+@dataclass
+class TellingWords:
+    """The words that lead: their buckets, in order, and the size of each one's input."""
+
+    buckets: np.ndarray
+    scale: np.ndarray
+
+    def lists(self, texts: pa.Array) -> pa.ListArray:
+        """The telling words of each text, as positions in ``buckets``."""
+        found, offsets = _features(texts)
+        at = np.searchsorted(self.buckets, found)
+        hit = np.append(self.buckets, -1)[at] == found
+        ends = np.concatenate([[0], np.cumsum(hit)])[offsets]
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(at[hit], pa.int32()))
+
+
+def telling_words(in_pos: np.ndarray, n_pos: int, in_corpus: np.ndarray, n_corpus: int, smoothing: float = 3.0) -> TellingWords:
+    """Words that are typical of the confirmed examples, by document frequency.
+
+    Each word's input is the log ratio of the examples that hold it to the
+    number expected from the whole corpus. ``smoothing`` examples are added
+    to both, so a word that few examples hold counts for little.
+    """
+    ratio = np.log(in_pos + smoothing) - np.log(n_pos * (in_corpus / n_corpus) + smoothing)
+    telling = np.flatnonzero(ratio > 0.7)
+    return TellingWords(telling, ratio[telling])
+
+
+def _entries(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """Row and column of every entry."""
+    return np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy())), lists.flatten().to_numpy()
+
+
 def fit_positive_unlabelled(
-    positive: tuple[np.ndarray, np.ndarray], unlabelled: tuple[np.ndarray, np.ndarray], prior: float,
-    frequencies: tuple[np.ndarray, int], steps: int = 400, rate: float = 0.05, decay: float = 1e-4,
-) -> PositiveUnlabelledModel:
-    """Minimise the non-negative risk over (buckets, offsets) of both sets by Adam.
+    positive: pa.ListArray, unlabelled: pa.ListArray, times: np.ndarray, prior: float, scale: np.ndarray,
+    steps: int = 400, rate: float = 0.05, decay: float = 1e-4,
+) -> np.ndarray:
+    """The weight of every telling word, then the bias, that minimise the non-negative risk by Adam.
 
-    Each word's input is its log ratio of document frequency between the
-    confirmed examples and the whole corpus, so words typical of the
-    examples lead. ``frequencies`` are the corpus's documents per bucket and
-    in all.
+    Each list holds a text's telling words; an unlabelled one stands for ``times`` texts.
     """
-    n_pos, n_all = len(positive[1]) - 1, len(unlabelled[1]) - 1
-    if not n_pos or not n_all:
-        return PositiveUnlabelledModel(np.zeros(BUCKETS, np.float32), float(np.log(prior / (1 - prior))))
-    in_pos, (in_corpus, n_corpus) = np.bincount(positive[0], minlength=BUCKETS), frequencies
-    ratio = np.log((in_pos + 0.5) / (n_pos + 1)) - np.log((in_corpus + 0.5) / (n_corpus + 1))
-    telling = np.flatnonzero((in_pos >= 3) & (ratio > 0.7))
-    number = np.full(BUCKETS, -1)
-    number[telling] = np.arange(len(telling))
-    scale = ratio[telling]
-
-    def sparse(data):
-        column, row = number[data[0]], np.repeat(np.arange(len(data[1]) - 1), np.diff(data[1]))
-        return row[column >= 0], column[column >= 0]
-
-    (rp, cp), (ru, cu) = sparse(positive), sparse(unlabelled)
-    weights, bias = np.zeros(len(telling) + 1), 0.0
+    (rp, cp), (ru, cu) = _entries(positive), _entries(unlabelled)
+    n_pos, n_all, share = len(positive), len(unlabelled), times / times.sum()
+    weights = np.zeros(len(scale) + 1)
     m, v = np.zeros_like(weights), np.zeros_like(weights)
     weights[-1] = np.log(prior / (1 - prior))
     sigmoid = lambda x: 1 / (1 + np.exp(-np.clip(x, -60, 60)))
@@ -80,37 +97,39 @@ def fit_positive_unlabelled(
         zp = np.bincount(rp, w[cp], n_pos) + bias
         zu = np.bincount(ru, w[cu], n_all) + bias
         # Logistic losses: log(1 + exp(-z)) for toxic, log(1 + exp(z)) for clean.
-        clean = np.logaddexp(0, zu).mean() - prior * np.logaddexp(0, zp).mean()
+        clean = share @ np.logaddexp(0, zu) - prior * np.logaddexp(0, zp).mean()
         gp, gu = -prior * sigmoid(-zp) / n_pos, np.zeros(n_all)
         if clean >= 0:
             gp -= prior * sigmoid(zp) / n_pos
-            gu = sigmoid(zu) / n_all
+            gu = sigmoid(zu) * share
         else:
-            gp, gu = prior * sigmoid(zp) / n_pos, -sigmoid(zu) / n_all
+            gp, gu = prior * sigmoid(zp) / n_pos, -sigmoid(zu) * share
         slope = np.append(
             (np.bincount(cp, gp[rp], len(scale)) + np.bincount(cu, gu[ru], len(scale))) * scale + decay * weights[:-1],
             gp.sum() + gu.sum(),
         )
         m, v = 0.9 * m + 0.1 * slope, 0.999 * v + 0.001 * slope**2
         weights -= rate * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.999**step)) + 1e-8)
-    full = np.zeros(BUCKETS, np.float32)
-    full[telling] = weights[:-1] * scale
-    return PositiveUnlabelledModel(full, float(weights[-1]))
+    return np.append(weights[:-1] * scale, weights[-1])
+
 
+def _blocks(texts: DataFrame, telling: TellingWords, blocks: int) -> DataFrame:
+    """Rows (block, words, times): all texts by their telling words, spread evenly over the blocks.
+
+    Texts with the same telling words are one row in each block, so
+    neither copies nor the many texts without such words weigh on one block.
+    """
 
-def _collected(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     def work(batches):
         for piece in pieces(batches, "text"):
-            buckets, offsets = _features(piece.column("text"))
-            yield pa.RecordBatch.from_arrays(
-                [pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(buckets, pa.int32()))], ["buckets"]
-            )
+            yield pa.RecordBatch.from_arrays([telling.lists(piece.column("text"))], ["words"])
 
-    lists = texts.select("text").mapInArrow(work, "buckets array<int>").toArrow().column(0).combine_chunks()
-    if not len(lists):
-        return np.zeros(0, np.int64), np.zeros(1, np.int64)
-    offsets = lists.offsets.to_numpy().astype(np.int64)
-    return lists.flatten().to_numpy().astype(np.int64), offsets - offsets[0]
+    sets = texts.select("text").mapInArrow(work, "words array<int>").groupBy("words").agg(F.count("*").alias("n"))
+    parts = F.least("n", F.lit(blocks))
+    return sets.withColumn("parts", parts).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select(
+        F.pmod(F.xxhash64("words") + F.col("part"), F.lit(blocks)).alias("block"), "words",
+        (F.floor(F.col("n") / F.col("parts")) + (F.col("part") < F.col("n") % F.col("parts")).cast("long")).alias("times"),
+    )
 
 
 def _document_frequencies(texts: DataFrame) -> tuple[np.ndarray, int]:
@@ -134,28 +153,43 @@ def _document_frequencies(texts: DataFrame) -> tuple[np.ndarray, int]:
 
 def train_toxicity(
     docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text", label_column: str = "toxic",
-    most_positive: int = 6_000, most_unlabelled: int = 20_000,
+    most_positive: int = 6_000, block_texts: int = 20_000,
 ) -> PositiveUnlabelledModel:
-    """Fit on confirmed toxic documents and on unlabelled ones.
-
-    Both samples are bounded and chosen by a hash of the id; how common a
-    word is comes from all documents. Only positive
-    labels and the labelled share of positives (the class prior) are used.
-    Labels without a value are left out; with no positive label every text
-    gets the same low score.
+    """Fit on confirmed toxic documents and on all documents as unlabelled ones.
+
+    At most about ``most_positive`` confirmed documents are used, chosen by a
+    hash of the id. All documents are split into blocks of about
+    ``block_texts``; each block fits a model of its own in a Spark task, and
+    the models are averaged. Only positive labels and the labelled share of
+    positives (the class prior) are used. Labels without a value are left
+    out; with no positive label every text gets the same low score.
     """
     known = labels.select(F.col(id_column).alias("id"), F.col(label_column).alias("label")).where("label is not null and id is not null")
     seen = known.agg(F.count("*"), F.sum((F.col("label") == 1).cast("int"))).first()
     prior = min(0.95, max(1e-3, (seen[1] or 0) / max(1, seen[0])))
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    chosen = hashed_share(known.where("label = 1").select("id"), most_positive).distinct().orderBy(F.xxhash64("id", F.lit(0)), "id").limit(most_positive)
+    # An id on many rows counts once.
+    confirmed = store(texts.join(F.broadcast(chosen), "id").groupBy("id").agg(F.min("text").alias("text")), "confirmed-toxic")
+    weights, bias = np.zeros(BUCKETS, np.float32), float(np.log(prior / (1 - prior)))
+    in_pos, n_pos = _document_frequencies(confirmed)
+    if not n_pos:
+        return PositiveUnlabelledModel(weights, bias)
+    in_corpus, n_corpus = _document_frequencies(texts)
+    telling = telling_words(in_pos, n_pos, in_corpus, n_corpus)
+    positive = _blocks(confirmed, telling, 1).select(F.explode(F.array_repeat("words", F.col("times").cast("int"))).alias("words")).toArrow()
+    positive = positive.column("words").combine_chunks()
+
+    def fit(block: pa.Table) -> pa.Table:
+        found = fit_positive_unlabelled(
+            positive, block.column("words").combine_chunks(), block.column("times").to_numpy().astype(float), prior, telling.scale
+        )
+        return pa.table({"word": np.arange(len(found)), "weight": found})
 
-    def sample(ids: DataFrame, most: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
-        chosen = hashed_share(ids, most, seed).distinct().orderBy(F.xxhash64("id", F.lit(seed)), "id").limit(most)
-        # An id on many rows counts once.
-        return _collected(texts.join(F.broadcast(chosen), "id").groupBy("id").agg(F.min("text").alias("text")))
-
-    positive = sample(known.where("label = 1").select("id"), most_positive, 0)
-    return fit_positive_unlabelled(positive, sample(texts.select("id"), most_unlabelled, 1), prior, _document_frequencies(texts))
+    fitted = _blocks(texts, telling, -(-n_corpus // block_texts)).groupBy("block").applyInArrow(fit, "word long, weight double")
+    averaged = fitted.groupBy("word").agg(F.avg("weight").alias("weight")).orderBy("word").toArrow().column("weight").to_numpy()
+    weights[telling.buckets] = averaged[:-1]
+    return PositiveUnlabelledModel(weights, float(averaged[-1]))
 
 
 def score_toxicity(

@@ -19,7 +19,7 @@ from procura.llm.lines import drop_site_boilerplate
 from procura.llm.packing import WordTokenizer, pack_documents, shortest_pack_first
 from procura.llm.quality import score_quality, train_quality
 from procura.llm.sharding import read_shards, shard_of, write_shards
-from procura.llm.toxicity import _features, score_toxicity, train_toxicity
+from procura.llm.toxicity import TellingWords, _blocks, _features, score_toxicity, train_toxicity
 
 SCHEMA = "doc_id long, text string, source string, size string, id string"
 
@@ -247,5 +247,15 @@ def test_ordinary_words_missing_from_the_sample_are_not_toxic(spark):
     # "grobnik" is a made-up insult.
     rows = [(i, " ".join(random_.sample(ordinary, 4)) + " grobnik" * (i % 3 == 0)) for i in range(900)]
     labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(0, 900)], "doc_id long, toxic int")
-    model = train_toxicity(spark.createDataFrame(rows, "doc_id long, text string"), labels, most_unlabelled=20)
+    model = train_toxicity(spark.createDataFrame(rows, "doc_id long, text string"), labels, block_texts=20)
     assert set(np.flatnonzero(model.weights)) == set(_features(pa.array(["grobnik"]))[0])
+
+
+def test_unlabelled_blocks_hold_every_text_once_and_share_copies(spark):
+    # "grobnik" is a made-up insult; a third of the texts are copies of one.
+    texts = ["grobnik one"] * 40 + [f"plain {i}" for i in range(70)] + [None, ""]
+    telling = TellingWords(np.unique(_features(pa.array(["grobnik"]))[0]), np.ones(2))
+    rows = _blocks(spark.createDataFrame([(t,) for t in texts], "text string"), telling, 7).collect()
+    per_block = {b: sum(r.times for r in rows if r.block == b) for b in range(7)}
+    assert sum(per_block.values()) == len(texts) and max(per_block.values()) - min(per_block.values()) <= 2
+    assert sum(r.times for r in rows if r.words) == 40
