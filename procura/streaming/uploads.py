@@ -77,16 +77,20 @@ def write_snapshots(
     uploads: DataFrame, orders: DataFrame, aliases: DataFrame, path: str, literal: bool = False
 ) -> DataFrame:
     """Build the Silver of every upload in ``uploads`` from its own rows, in
-    one job, and write it to ``path`` with one folder per upload; returns the
-    stored rows, with their ``file_id``."""
+    one job, and write it to ``path``; returns the stored rows, with their
+    ``file_id``.
+
+    An upload's rows lie together in one file, sorted by ``file_id``, so the
+    number of files follows the amount of data, not the number of uploads."""
     rows = orders.join(uploads.select("file_id").distinct(), "file_id", "left_semi")
-    records = deduplicate(clean_purchase_orders(rows, aliases, literal=literal), ["file_id", *ORDER_COLUMNS])
+    cleaned = clean_purchase_orders(rows, aliases, literal=literal).repartition("file_id")
+    records = deduplicate(cleaned, ["file_id", *ORDER_COLUMNS])
     processed_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     silver = add_lineage(enrich_records(records, literal), "upload", processed_at).withColumn(
         "etl_batch_id", F.concat(F.lit("upload-"), F.col("file_id").cast("string"))
     )
     silver = silver.select(*SILVER_COLUMNS, "file_id")
-    silver.write.mode("overwrite").partitionBy("file_id").parquet(path)
+    silver.sortWithinPartitions("file_id").write.mode("overwrite").parquet(path)
     return silver.sparkSession.read.schema(silver.schema).parquet(path)
 
 

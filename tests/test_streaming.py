@@ -221,3 +221,13 @@ def test_snapshots_see_order_rows_that_land_later(spark, workdir):
 def _landed(spark, landing: str, file_id: int) -> str:
     _land(_upload(spark, file_id).toArrow(), landing, f"uploads-{file_id}.parquet")
     return landing
+
+
+def test_snapshot_files_do_not_multiply_with_uploads(spark, workdir):
+    from tests.rows import DEFAULT_ALIASES, aliases, raw_orders
+
+    # Made-up uploads of two lines each.
+    orders = raw_orders(spark, *[{"file_id": i, "order_id": f"{i}-{line}"} for i in range(1, 31) for line in "AB"])
+    stored = streaming.write_snapshots(orders.select("file_id").distinct(), orders, aliases(spark, *DEFAULT_ALIASES), f"{workdir}/snapshots")
+    assert stored.count() == 60
+    assert len(stored.inputFiles()) <= 8
