@@ -40,6 +40,7 @@ from procura.plans.refresh import publish_gold
 from procura.plans.silver import build_silver, enrich_records
 from procura.schemas import ALIAS_SCHEMA, DIMENSIONS, ORDER_COLUMNS, RAW_ORDER_SCHEMA, SILVER_COLUMNS, UPLOAD_SCHEMA
 from procura.sources.layers import layer_path, path_exists
+from procura.sources.tables import spread_input
 
 APPLIED_SCHEMA = "file_id bigint, uploaded_at timestamp_ntz, epoch bigint"
 LOG_SCHEMA = "file_id bigint, file_name string, uploaded_at timestamp_ntz, epoch bigint, arrival int, applied boolean"
@@ -224,10 +225,10 @@ def start_silver_incremental(
     """Stream purchase-order rows from ``orders_source`` and append each new
     distinct cleaned record to the incremental Silver under ``root``.
 
-    Uploads are small files that Parquet cannot split, so with ``spread``
-    each micro-batch is first spread round-robin over ``spread_partitions``
-    tasks (default: the session's parallelism) before the row-by-row
-    cleaning; without it the source's own splits are kept.
+    Uploads are small files that Parquet cannot split, so with ``spread`` a
+    micro-batch with fewer splits than ``spread_partitions`` (default: the
+    session's parallelism) is first spread round-robin over so many tasks
+    for the row-by-row cleaning; otherwise the source's own splits are kept.
 
     Late uploads of old orders are compared with all earlier records too.
     ``after_batch`` is called with the number of each stored micro-batch,
@@ -239,7 +240,7 @@ def start_silver_incremental(
 
     def handle(batch: DataFrame, epoch: int) -> None:
         if spread:
-            batch = batch.repartition(spread_partitions or spark.sparkContext.defaultParallelism)
+            batch = spread_input(batch, spread_partitions)
         append_new_records(batch, aliases, root, epoch, literal)
         if after_batch:
             after_batch(epoch)
@@ -253,16 +254,20 @@ def append_new_records(raw: DataFrame, aliases: DataFrame, root: str, epoch: int
     """Clean the rows of micro-batch ``epoch`` and store the records that no
     earlier micro-batch stored; a replay rewrites the same folder.
 
-    Copies collapse before the shuffle. Equal records have the same order
-    month, so only those months of the stored table are read.
+    Copies collapse before the shuffle, which is the only one of a first
+    micro-batch: each task then writes its part of every month. Equal records
+    have the same order month, so only those months of the stored table are read.
     """
     spark, target = raw.sparkSession, incremental_path(root)
     # Months since year 0; records without an order date share month -1.
     month = F.coalesce(F.year("order_date") * 12 + F.month("order_date"), F.lit(-1))
-    records = deduplicate(clean_purchase_orders(raw, aliases, literal=literal)).withColumn("order_month", month).persist()
+    records = deduplicate(clean_purchase_orders(raw, aliases, literal=literal)).withColumn("order_month", month)
+    compared = bool(epoch) and path_exists(spark, target)
+    if compared:
+        records.persist()
     try:
         new = records
-        if epoch and path_exists(spark, target):
+        if compared:
             months = [r.order_month for r in records.select("order_month").distinct().collect()]
             stored = _stored_batches(spark, root).where((F.col("epoch") < epoch) & F.col("order_month").isin(months))
             record = F.struct(*ORDER_COLUMNS)
@@ -270,11 +275,12 @@ def append_new_records(raw: DataFrame, aliases: DataFrame, root: str, epoch: int
             new = records.join(stored, (F.xxhash64(*ORDER_COLUMNS) == F.col("stored_hash")) & (record == F.col("stored")), "left_anti")
         processed_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         silver = add_lineage(enrich_records(new, literal), f"microbatch-{epoch}", processed_at)
-        silver.select(*SILVER_COLUMNS, "order_month").hint("rebalance", "order_month").write.mode("overwrite").partitionBy(
-            "order_month"
-        ).parquet(f"{target}/epoch={epoch}")
+        silver.select(*SILVER_COLUMNS, "order_month").write.mode("overwrite").partitionBy("order_month").parquet(
+            f"{target}/epoch={epoch}"
+        )
     finally:
-        records.unpersist()
+        if compared:
+            records.unpersist()
 
 
 def _stored_batches(spark: SparkSession, root: str) -> DataFrame:

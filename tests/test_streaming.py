@@ -231,3 +231,17 @@ def test_snapshot_files_do_not_multiply_with_uploads(spark, workdir):
     stored = streaming.write_snapshots(orders.select("file_id").distinct(), orders, aliases(spark, *DEFAULT_ALIASES), f"{workdir}/snapshots")
     assert stored.count() == 60
     assert len(stored.inputFiles()) <= 8
+
+
+def test_well_split_micro_batch_is_not_reshuffled(spark, workdir, monkeypatch):
+    from tests.rows import raw_orders
+
+    # Made-up order lines in three files.
+    raw_orders(spark, *[{"order_id": str(i)} for i in range(3)]).repartition(3, "order_id", "row_no").write.option("maxRecordsPerFile", 1).parquet(f"{workdir}/orders")
+    splits = []
+    monkeypatch.setattr(streaming, "append_new_records", lambda batch, *_: splits.append("Exchange" in batch._jdf.queryExecution().executedPlan().toString()))
+    for number, wanted in enumerate((1, 1000)):
+        streaming.start_silver_incremental(
+            spark, f"{workdir}/orders", None, f"{workdir}/out", f"{workdir}/checkpoint-{number}", spread_partitions=wanted
+        ).awaitTermination()
+    assert splits == [False, True]
