@@ -48,6 +48,8 @@ def order_parts(fact: DataFrame) -> DataFrame:
     """Rows (table_name, group_key, order_id, sums) of the fact rows.
 
     A group that holds a large share of all rows is spread over its orders.
+    Rows are brought together by order before they are repeated for the
+    tables, so each is shuffled once.
     Rows without an order date have no month and are left out there only.
     """
     month = F.date_format("order_date", "yyyy-MM")
@@ -58,7 +60,7 @@ def order_parts(fact: DataFrame) -> DataFrame:
     sums.append(F.count_if("has_quality_issue").alias("quality_issue_orders"))
     for c in _AVERAGED.values():
         sums += [F.coalesce(F.sum(c), F.lit(0)).alias(f"{c}_sum"), F.count(c).alias(f"{c}_count")]
-    return fact.withColumn("group", F.explode(F.filter(groups, in_month))).groupBy("group.table_name", "group.group_key", "order_id").agg(*sums)
+    return fact.repartition("order_id").withColumn("group", F.explode(F.filter(groups, in_month))).groupBy("group.table_name", "group.group_key", "order_id").agg(*sums)
 
 
 def add_up(parts: DataFrame) -> DataFrame:

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from procura.operators import aggregates, reports
 from procura.operators.cleaning import clean_purchase_orders
+from procura.operators.model import fact_procurement
+from procura.operators.running_totals import order_parts
 from procura.plans.refresh import full_refresh
 from procura.plans.silver import build_silver
 from procura.sources.layers import read_layer
@@ -75,3 +77,11 @@ def test_dedup_pre_aggregates_before_its_exchange(spark):
     below_exchange = plan.split("Exchange hashpartitioning")[1]
     assert "HashAggregate" in plan.split("Exchange hashpartitioning")[0]
     assert "HashAggregate" in below_exchange
+
+
+def test_order_parts_shuffle_rows_before_repeating_them(spark, small_dir):
+    raw, alias_df = read_inputs(spark, small_dir)
+    fact = fact_procurement(build_silver(raw, alias_df)).localCheckpoint()
+    plan = _plan(order_parts(fact))
+    assert plan.count("Exchange") == 1
+    assert plan.index("Generate") < plan.index("Exchange")
