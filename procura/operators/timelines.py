@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from procura.session import run_folder
+
 
 def unit_cost_changes(silver: DataFrame) -> DataFrame:
     """Each purchase's unit cost beside the product's cost when last ordered before.
@@ -13,8 +15,14 @@ def unit_cost_changes(silver: DataFrame) -> DataFrame:
     purchase of the product. Means are taken per product and day first, so
     looking back runs over days, however many records a product has.
     Records without a product, an order date or a cost above 0 are left out.
+    The few columns needed are stored first, since they are read twice.
     """
-    bought = silver.where("product_id is not null and order_date is not null and unit_cost > 0").withColumn("day", F.to_date("order_date"))
+    purchases = silver.where("product_id is not null and order_date is not null and unit_cost > 0").select(
+        "order_id", "product_id", "supplier_id", "order_date", "unit_cost", F.to_date("order_date").alias("day")
+    )
+    path = run_folder(silver.sparkSession, "unit-costs")
+    purchases.write.parquet(path)
+    bought = silver.sparkSession.read.schema(purchases.schema).parquet(path)
     before = Window.partitionBy("product_id").orderBy("day")
     daily = bought.groupBy("product_id", "day").agg(F.avg("unit_cost").alias("mean_cost")).select(
         "product_id", "day", F.lag("mean_cost").over(before).alias("previous_unit_cost")

@@ -9,6 +9,7 @@ from procura.operators import aggregates, reports
 from procura.operators.cleaning import clean_purchase_orders
 from procura.operators.model import fact_procurement
 from procura.operators.running_totals import order_parts
+from procura.operators.timelines import unit_cost_changes
 from procura.plans.refresh import full_refresh
 from procura.plans.silver import build_silver
 from procura.sources.layers import read_layer
@@ -85,3 +86,8 @@ def test_order_parts_shuffle_rows_before_repeating_them(spark, small_dir):
     plan = _plan(order_parts(fact))
     assert plan.count("Exchange") == 1
     assert plan.index("Generate") < plan.index("Exchange")
+
+
+def test_cost_changes_build_silver_once(spark, small_dir):
+    plan = _plan(unit_cost_changes(build_silver(*read_inputs(spark, small_dir))))
+    assert "supplier_name" not in plan
