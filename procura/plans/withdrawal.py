@@ -44,7 +44,9 @@ def withdraw_uploads(
     spark, scratch = raw.sparkSession, run_folder(raw.sparkSession, "withdrawal")
     withdrawn = F.coalesce(F.col("file_id").isin(list(file_ids)), F.lit(False))
     key = F.xxhash64(*_UNCHANGED)
-    rows = raw.where(withdrawn)
+    # Stored, so that Spark knows how few they are and broadcasts them instead of shuffling all other rows.
+    raw.where(withdrawn).write.parquet(f"{scratch}/withdrawn")
+    rows = spark.read.schema(raw.schema).parquet(f"{scratch}/withdrawn")
     alike = raw.where(~withdrawn).join(rows.select(key.alias("withdrawn_key")), key == F.col("withdrawn_key"), "left_semi")
     records = deduplicate(clean_purchase_orders(rows, aliases))
     path = f"{scratch}/leaving"
