@@ -10,9 +10,10 @@ from procura.operators.cleaning import clean_purchase_orders
 from procura.operators.model import fact_procurement
 from procura.operators.running_totals import order_parts
 from procura.operators.timelines import unit_cost_changes
+from procura.plans import gold, refresh
 from procura.plans.refresh import full_refresh
 from procura.plans.silver import build_silver
-from procura.sources.layers import read_layer
+from procura.sources.layers import read_layer, write_layer
 from procura.sources.tables import read_inputs, read_purchase_orders, spread_input, table_path
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "MapInArrow", "FlatMapGroupsInPandas", "PythonUDF")
@@ -91,3 +92,22 @@ def test_order_parts_shuffle_rows_before_repeating_them(spark, small_dir):
 def test_cost_changes_build_silver_once(spark, small_dir):
     plan = _plan(unit_cost_changes(build_silver(*read_inputs(spark, small_dir))))
     assert "supplier_name" not in plan
+
+
+def _watch_rollups(monkeypatch, module) -> list[str]:
+    """Plans of a rollup over each fact from which ``module`` publishes the aggregates."""
+    plans, publish = [], module.publish_aggregates
+
+    def watched(fact, root):
+        plans.append(_plan(aggregates.agg_transport_performance(fact)))
+        return publish(fact, root)
+
+    monkeypatch.setattr(module, "publish_aggregates", watched)
+    return plans
+
+
+def test_aggregation_job_reads_the_stored_fact_without_a_copy(spark, small_dir, workdir, monkeypatch):
+    write_layer(fact_procurement(build_silver(*read_inputs(spark, small_dir))), workdir, "fact_procurement")
+    plans = _watch_rollups(monkeypatch, gold)
+    gold.gold_aggregations_job(spark, workdir)
+    assert len(plans) == 1 and "InMemoryTableScan" not in plans[0]
