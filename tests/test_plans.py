@@ -111,3 +111,9 @@ def test_aggregation_job_reads_the_stored_fact_without_a_copy(spark, small_dir,
     plans = _watch_rollups(monkeypatch, gold)
     gold.gold_aggregations_job(spark, workdir)
     assert len(plans) == 1 and "InMemoryTableScan" not in plans[0]
+
+
+def test_full_refresh_reads_the_stored_fact_without_a_copy(spark, small_dir, workdir, monkeypatch):
+    plans = _watch_rollups(monkeypatch, refresh)
+    full_refresh(spark, *read_inputs(spark, small_dir), workdir)
+    assert len(plans) == 1 and "InMemoryTableScan" not in plans[0]
