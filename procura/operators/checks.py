@@ -110,6 +110,11 @@ def foreign_key_nulls(fact: DataFrame) -> DataFrame:
     return fact.agg(*[_count_if(F.col(k).isNull()).alias(f"null_{k}") for k in keys])
 
 
+TOTALLED_COLUMNS = (
+    "quantity_ordered", "quantity_received", "procurement_cost", "shipping_cost", "total_cost", "defect_count", "has_quality_issue"
+)
+
+
 def business_totals(fact: DataFrame) -> DataFrame:
     """Control totals; they need not reconcile, since a null quantity or
     unit cost nulls total_cost while its shipping cost still counts."""

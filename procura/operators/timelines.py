@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -60,14 +62,27 @@ def spend_subtotals(silver: DataFrame) -> DataFrame:
     """Orders and spend by supplier country, category and month, at all eight levels of subtotals.
 
     ``all_countries``, ``all_categories`` and ``all_months`` tell a subtotal
-    from the group of records without that value. Lines are summed per order
-    before they are repeated for the levels.
+    from the group of records without that value. An order counts at each
+    level in one of its lines per group there. These marks add up, so that
+    only totals, and no orders, are repeated for the levels.
     """
     levels = {"supplier_country": "all_countries", "category": "all_categories", "order_month": "all_months"}
     orders = silver.withColumn("order_month", F.date_format("order_date", "yyyy-MM")).groupBy(*levels, "order_id").agg(
         F.sum("procurement_cost").alias("cost")
     )
-    return orders.cube(*levels).agg(
-        *[(F.grouping(c) == 1).alias(name) for c, name in levels.items()], F.count_distinct("order_id").alias("total_orders"),
+    counts = {}
+    for summed in product((0, 1), repeat=len(levels)):
+        kept = [c for c, over in zip(levels, summed) if not over]
+        # Ordered by the other columns too, so that several levels share one sort.
+        lines = Window.partitionBy("order_id", *kept).orderBy(*[c for c in levels if c not in kept], "order_id")
+        first = F.col("order_id").isNotNull() & (F.row_number().over(lines) == 1)
+        counts["orders_" + "".join(map(str, summed))] = first.cast("bigint")
+    totals = orders.select(*levels, "cost", *[mark.alias(name) for name, mark in counts.items()]).groupBy(*levels).agg(
+        F.sum("cost").alias("cost"), *[F.sum(name).alias(name) for name in counts]
+    )
+    # The names of the counts end in the binary digits of their level's grouping id.
+    of_level = [F.when(F.grouping_id() == int(name[-len(levels):], 2), F.sum(name)) for name in counts]
+    return totals.cube(*levels).agg(
+        *[(F.grouping(c) == 1).alias(name) for c, name in levels.items()], F.coalesce(*of_level).alias("total_orders"),
         F.coalesce(F.sum("cost"), F.lit(0.0)).alias("procurement_cost"),
     )

@@ -3,6 +3,7 @@ pushed filters."""
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from procura.operators import aggregates, reports
@@ -10,7 +11,7 @@ from procura.operators.cleaning import clean_purchase_orders
 from procura.operators.model import fact_procurement
 from procura.operators.running_totals import order_parts
 from procura.operators.timelines import unit_cost_changes
-from procura.plans import gold, refresh
+from procura.plans import from_tables, gold, refresh
 from procura.plans.refresh import full_refresh
 from procura.plans.silver import build_silver
 from procura.sources.layers import read_layer, write_layer
@@ -81,6 +82,23 @@ def test_dedup_pre_aggregates_before_its_exchange(spark):
     assert "HashAggregate" in below_exchange
 
 
+@pytest.mark.parametrize("name", [
+    "spend_subtotals",
+])
+def test_reports_tell_records_apart_without_holding_them(spark, small_dir, monkeypatch, name):
+    # Ranking stores its rows, which would hide the plan below it.
+    monkeypatch.setattr(reports, "rank_rows", lambda df, order, rank="rank", limit=None: df.withColumn(rank, F.lit(1)))
+    plan = getattr(from_tables, name)(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    keys = [line.split("Aggregate [")[1].split("]")[0] for line in plan.split("\n") if "Aggregate [" in line]
+    assert keys and not any("remarks#" in k or "buyer_name#" in k for k in keys)
+
+
+def test_subtotals_repeat_totals_not_orders(spark, small_dir):
+    plan = from_tables.spend_subtotals(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    expanded = [line for line in plan.split("\n") if "Expand [" in line]
+    assert expanded and not any("order_id#" in line for line in expanded)
+
+
 def test_order_parts_shuffle_rows_before_repeating_them(spark, small_dir):
     raw, alias_df = read_inputs(spark, small_dir)
     fact = fact_procurement(build_silver(raw, alias_df)).localCheckpoint()

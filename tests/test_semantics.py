@@ -4,13 +4,15 @@ default and the literal mode."""
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 
 import pytest
 from pyspark.sql import functions as F
 
 from procura.operators import aggregates, checks, model
-from procura.operators.cleaning import clean_purchase_orders, deduplicate
+from procura.operators.cleaning import clean_purchase_orders, deduplicate, deduplicate_narrow
 from procura.operators.headers import MissingColumnsError, header_cells, missing_required_columns, normalize_headers
+from procura.operators.timelines import spend_subtotals
 from procura.plans.silver import build_silver
 from procura.schemas import UPLOAD_SCHEMA
 from tests.rows import DEFAULT_ALIASES, aliases, raw_orders
@@ -262,3 +264,25 @@ def test_uploads_gate_names_file_and_column(spark):
     )
     with pytest.raises(MissingColumnsError, match=r"po_7.xlsx \(file 7\): actual_delivery"):
         assert_uploads_complete(uploads)
+
+
+def test_narrow_deduplication_keeps_the_same_records(spark):
+    # Made-up rows that differ only in where a value or a null stands, and two equal ones (0.0 and -0.0).
+    rows = [("a", None, 0.0), (None, "a", 0.0), ("ab", "c", 1.0), ("a", "bc", 1.0), ("", None, 1.0), (None, "", 1.0), (None, "-", 1.0), ("-", None, 1.0), ("a", None, -0.0)]
+    df = spark.createDataFrame(rows, "x string, y string, z double")
+    assert deduplicate_narrow(df, ["z"], ["x", "y", "z"]).count() == deduplicate(df, ["x", "y", "z"]).count() == 8
+
+
+def test_subtotals_count_an_order_once_per_group(spark):
+    lines = [("PO-1", "India", "A", 1), ("PO-1", "India", "B", 1), ("PO-1", None, "A", 2), ("PO-2", "India", "A", 1), ("PO-2", "India", "A", 1), (None, "India", "A", 1), (None, None, None, None)]
+    silver = spark.createDataFrame([(o, c, g, m and dt.datetime(2024, m, 1), 1.0) for o, c, g, m in lines], "order_id string, supplier_country string, category string, order_date timestamp_ntz, procurement_cost double")
+    expected = {}
+    for o, c, g, m in lines:
+        for keep in itertools.product((True, False), repeat=3):
+            values = (c, g, m and f"2024-{m:02d}")
+            orders, cost = expected.setdefault((*[v if k else None for v, k in zip(values, keep)], *[not k for k in keep]), (set(), []))
+            orders.update({o} - {None})
+            cost.append(1.0)
+    found = [tuple(r) for r in spend_subtotals(silver).collect()]
+    assert len(found) == len(expected)
+    assert {r[:6]: r[6:] for r in found} == {k: (len(orders), sum(cost)) for k, (orders, cost) in expected.items()}
