@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from procura.operators.cleaning import record_hashes
 from procura.operators.findings import describe_findings
 from procura.operators.quality import add_quality_flags
 from procura.schemas import DIMENSIONS, FLAG_COLUMNS, ORDER_COLUMNS
@@ -132,8 +133,8 @@ def business_totals(fact: DataFrame) -> DataFrame:
 def duplicate_report(cleaned: DataFrame, columns: Sequence[str] = ORDER_COLUMNS) -> DataFrame:
     """Rows before deduplication, distinct records after, and rows removed
     (never negative). One shuffle: copies are counted per distinct record,
-    then summed."""
-    per_record = cleaned.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
+    of which only hashes are held, then summed."""
+    per_record = cleaned.groupBy(*record_hashes(columns)).agg(F.count(F.lit(1)).alias("copies"))
     return per_record.agg(
         F.coalesce(F.sum("copies"), F.lit(0)).cast("bigint").alias("rows_before"),
         F.count(F.lit(1)).alias("rows_after"),
