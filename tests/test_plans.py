@@ -91,6 +91,7 @@ def test_dedup_pre_aggregates_before_its_exchange(spark):
     "delay_by_transport",
     "duplicate_report",
     "grain_report",
+    "null_key_check",
 ])
 def test_reports_tell_records_apart_without_holding_them(spark, small_dir, monkeypatch, name):
     # Ranking stores its rows, which would hide the plan below it.
