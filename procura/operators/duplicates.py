@@ -66,31 +66,43 @@ def _filled(column: str) -> Column:
     return value.isNotNull() & (value != F.lit(DEFAULTS[column])) if column in DEFAULTS else value.isNotNull()
 
 
-def incomplete_copies(silver: DataFrame) -> DataFrame:
+def incomplete_copies(records: DataFrame) -> DataFrame:
     """The records that another record of the same order repeats with more cells filled in.
 
+    ``records`` are cleaned, with their defaults; one that comes several times counts once.
+
     The cells filled in form a pattern, of which an order has few. A record
     is reduced to each smaller pattern of its order, and a record equal to
     such a reduced one is an incomplete copy. So lines meet on what they
     have in common, and the lines of a large order aren't compared in pairs.
+
+    Whole records are shuffled once, to the patterns of their order. After
+    that, two hashes stand for the cells filled in. The lines are then
+    grouped by one key made of all this, so that a large order is spread.
     """
-    bits = [F.when(_filled(c), F.lit(1 << i)).otherwise(F.lit(0)) for i, c in enumerate(ORDER_COLUMNS)]
-    lines = silver.where("order_id is not null").withColumn("pattern", reduce(lambda a, b: a.bitwiseOR(b), bits))
+    bits = {c: F.lit(1 << i) for i, c in enumerate(ORDER_COLUMNS)}
+    pattern = reduce(lambda a, b: a.bitwiseOR(b), [F.when(_filled(c), bit).otherwise(F.lit(0)) for c, bit in bits.items()])
+    lines = records.where("order_id is not null").withColumn("pattern", pattern)
     patterns = lines.groupBy("order_id").agg(F.collect_set("pattern").alias("patterns")).where(F.size("patterns") > 1)
-    lines = lines.join(patterns, "order_id")
 
-    def reduced(pattern: str) -> Column:
-        return F.struct(*[F.when(F.col(pattern).bitwiseAND(F.lit(1 << i)) != 0, F.col(c)).alias(c) for i, c in enumerate(ORDER_COLUMNS)])
-
-    smaller = F.filter("patterns", lambda p: (p != F.col("pattern")) & (p.bitwiseAND(F.col("pattern")) == p))
-    fuller = lines.withColumn("part", F.explode(smaller)).select(F.col("part").alias("fuller_pattern"), reduced("part").alias("fuller")).distinct()
-    own = reduced("pattern")
-    same = (F.col("pattern") == F.col("fuller_pattern")) & (F.xxhash64(own) == F.xxhash64("fuller")) & (own == F.col("fuller"))
-    return lines.join(fuller, same, "left_semi").select(*silver.columns)
+    own = F.col("pattern")
+    smaller = F.filter("patterns", lambda p: (p != own) & (p.bitwiseAND(own) == p))
+    has_fuller = F.exists("patterns", lambda p: (p != own) & (p.bitwiseAND(own) == own))
+    parts = F.concat(smaller, F.when(has_fuller, F.array(own)).otherwise(F.array().cast("array<int>")))
+    reduced = lines.join(patterns, "order_id").withColumn("part", F.explode(parts))
+    cells = [F.when(F.col("part").bitwiseAND(bit) != 0, F.col(c)) for c, bit in bits.items()]
+    whole = F.col("part") == own
+    others = [c for c in records.columns if c != "order_id"]
+    line = F.struct("order_id", "part", F.xxhash64(*cells), F.xxhash64(*reversed(cells)))
+    met = reduced.select(line.alias("_line"), whole.alias("_whole"), *[F.when(whole, F.col(c)).alias(c) for c in others])
+    copies = met.groupBy("_line").agg(
+        (F.bool_or("_whole") & ~F.bool_and("_whole")).alias("_repeated"), *[F.first(c, ignorenulls=True).alias(c) for c in others]
+    )
+    return copies.where("_repeated").withColumn("order_id", F.col("_line.order_id")).select(*records.columns)
 
 
-def double_counted_lines(silver: DataFrame) -> DataFrame:
+def double_counted_lines(records: DataFrame) -> DataFrame:
     """Orders with incomplete copies of their lines: how many, and the cost that they add."""
-    return incomplete_copies(silver).groupBy("order_id").agg(
+    return incomplete_copies(records).groupBy("order_id").agg(
         F.count(F.lit(1)).alias("incomplete_copies"), F.coalesce(F.sum("procurement_cost"), F.lit(0.0)).alias("overstated_cost")
     )

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 
+from procura.operators.cleaning import clean_purchase_orders
 from procura.operators.duplicates import double_counted_lines, incomplete_copies, shared_name_groups, supplier_groups
+from procura.operators.enrich import add_delivery_measures
 from procura.plans.silver import build_silver
 from procura.schemas import DEFAULTS, ORDER_COLUMNS
 from tests.rows import DEFAULT_ALIASES, aliases, raw_orders
@@ -73,3 +75,9 @@ def test_contradicting_lines_are_different(spark):
     assert double_counted_lines(silver({"priority": None, "unit_cost": 3.0}, {"priority": "High"})).count() == 0
     found = double_counted_lines(silver({"priority": None}, {"priority": "High"}, {"priority": "Low"})).collect()
     assert [tuple(r) for r in found] == [("PO-0000000001", 1, 25.0)]
+
+
+def test_a_copy_that_comes_several_times_counts_once(spark):
+    raw = raw_orders(spark, {"priority": None}, {"priority": None}, {"priority": "High"}, {"priority": "High"})
+    records = add_delivery_measures(clean_purchase_orders(raw, aliases(spark, *DEFAULT_ALIASES)))
+    assert [tuple(r) for r in double_counted_lines(records).collect()] == [("PO-0000000001", 1, 25.0)]

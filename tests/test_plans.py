@@ -93,6 +93,7 @@ def test_dedup_pre_aggregates_before_its_exchange(spark):
     "grain_report",
     "null_key_check",
     "procurement_cost_trend",
+    "double_counted_lines",
 ])
 def test_reports_tell_records_apart_without_holding_them(spark, small_dir, monkeypatch, name):
     # Ranking stores its rows, which would hide the plan below it.
